@@ -34,8 +34,6 @@ inexact value.
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import or_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,27 +77,56 @@ def _sketch_value(column: str) -> Column:
     return F.when(F.isnan(column), F.lit(INF)).otherwise(F.col(column))
 
 
+def _pairs(raw: str, n_labels: int) -> Column:
+    """(lo, hi) bracket of each label from the sketch's interleaved answers."""
+    return F.transform(F.sequence(F.lit(0), F.lit(n_labels - 1)),
+                       lambda i: F.struct(F.col(raw)[2 * i].alias("lo"), F.col(raw)[2 * i + 1].alias("hi")))
+
+
+def _gap_bit(bounds: Column, pairs: Column):
+    def step(acc, g):
+        inside = F.exists(pairs, lambda p: (p["lo"] <= F.element_at(bounds, g))
+                          & (F.element_at(bounds, g + 1) <= p["hi"]) & (p["lo"] < p["hi"]))
+        return acc + F.when(inside, F.call_function("shiftleft", F.lit(1).cast("long"), g)).otherwise(F.lit(0).cast("long"))
+    return step
+
+
 def percentile_brackets(rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[SummaryMetric],
                         labels: Sequence[int] = LABELS, *, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Pass 1: per group, ``sample_count`` and a lower/upper bound per target."""
+    """Pass 1: per group ``sample_count`` and, per metric ``j``:
+
+    * ``_b{j}``: the sorted bracket bounds (a lower and an upper one per label),
+    * ``_in{j}``: a bit mask of the gaps between consecutive bounds that lie
+      strictly inside some bracket (their values must be kept individually).
+    """
     stats = rows.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("sample_count"),
         *[F.percentile_approx(_sketch_value(m.column), _bracket_fractions(m, labels, accuracy), accuracy)
           .alias(f"_sk{j}") for j, m in enumerate(metrics)],
     )
-    bounds: list[Column] = [F.col(c) for c in group_cols] + [F.col("sample_count")]
-    for j in range(len(metrics)):
-        for i in range(len(labels)):
-            hi = F.col(f"_sk{j}")[2 * i + 1]
-            bounds.append(F.col(f"_sk{j}")[2 * i].alias(f"_lo{j}_{i}"))
-            bounds.append(F.when(hi == F.lit(INF), F.lit(NAN)).otherwise(hi).alias(f"_hi{j}_{i}"))
-    return stats.select(*bounds)
+    keep = [*group_cols, "sample_count"]
+    m_range = range(len(metrics))
+    # Upper bounds of +inf stand for the top of the order, NaN included.
+    raw = stats.select(*keep, *[F.transform(F.col(f"_sk{j}"), lambda x, i: F.when(
+        (i % 2 == 1) & (x == F.lit(INF)), F.lit(NAN)).otherwise(x)).alias(f"_r{j}") for j in m_range])
+    shaped = raw.select(*keep, *[c for j in m_range for c in (
+        F.array_sort(f"_r{j}").alias(f"_b{j}"),
+        _pairs(f"_r{j}", len(labels)).alias(f"_p{j}"))])
+    # Gap g lies between bounds[g-1] and bounds[g]; it is inside bracket
+    # (lo, hi) when lo <= bounds[g-1] and bounds[g] <= hi. Bit g of `_in{j}`
+    # marks such gaps.
+    n_bounds = 2 * len(labels)
+    out = [*keep]
+    for j in m_range:
+        out += [F.col(f"_b{j}"), F.aggregate(
+            F.sequence(F.lit(1), F.lit(n_bounds - 1)), F.lit(0).cast("long"),
+            _gap_bit(F.col(f"_b{j}"), F.col(f"_p{j}"))).alias(f"_in{j}")]
+    return shaped.select(*out)
 
 
 def _attach_brackets(rows: DataFrame, brackets: DataFrame, group_cols: list[str], n_groups: int,
-                     n_rows: int, n_bounds: int, split_rows: int, broadcast_bytes: int | None) -> DataFrame:
+                     n_rows: int, row_bytes: int, split_rows: int, broadcast_bytes: int | None) -> DataFrame:
     spark = rows.sparkSession
-    row_bytes = 24 * len(group_cols) + 8 * (1 + n_bounds) + 32
     limit = broadcast_limit_bytes(spark) if broadcast_bytes is None else broadcast_bytes
     if n_groups * row_bytes <= limit:
         # Small bracket table (checked size): no shuffle of the raw rows at all.
@@ -121,6 +148,14 @@ def _attach_brackets(rows: DataFrame, brackets: DataFrame, group_cols: list[str]
     return tagged.join(spread, group_cols + ["_piece"]).drop("_piece")
 
 
+def _below(bounds: Column, v: Column, size: int) -> Column:
+    """Number of bounds strictly below ``v`` (bounds sorted, ``size`` of them)."""
+    terms = [(bounds[i] < v).cast("int") for i in range(size)]
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
 def nearest_rank_percentiles(rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[SummaryMetric],
                              labels: Sequence[int] = LABELS, *, accuracy: int = DEFAULT_ACCURACY,
                              split_rows: int = DEFAULT_SPLIT_ROWS,
@@ -134,45 +169,58 @@ def nearest_rank_percentiles(rows: DataFrame, group_cols: Sequence[str], metrics
     """
     group_cols = list(group_cols)
     n_labels = len(labels)
+    n_bounds = 2 * n_labels
     brackets = materialize(percentile_brackets(rows, group_cols, metrics, labels, accuracy=accuracy),
                            "percentile-brackets")
     totals = brackets.agg(F.count(F.lit(1)).alias("groups"), F.sum("sample_count").alias("rows")).first()
     n_groups, n_rows = int(totals["groups"]), int(totals["rows"] or 0)
-    joined = _attach_brackets(rows.select(*group_cols, *[m.column for m in dict.fromkeys(metrics)]),
-                              brackets, group_cols, n_groups, n_rows, 2 * n_labels * len(metrics),
-                              split_rows, broadcast_bytes)
-
+    row_bytes = 24 * len(group_cols) + 8 * (1 + len(metrics) * (2 * n_bounds + n_labels + 8)) + 64
+    payload = [c for j in range(len(metrics)) for c in (f"_b{j}", f"_in{j}")]
+    joined = _attach_brackets(rows.select(*group_cols, *dict.fromkeys(m.column for m in metrics)),
+                              brackets.select(*group_cols, "sample_count", *payload), group_cols, n_groups, n_rows,
+                              row_bytes, split_rows, broadcast_bytes).drop("sample_count")
+
+    # Each row falls into one cell of the value line: an odd cell is a bound
+    # itself, an even cell the open gap below the next bound. Values are kept
+    # only in cells that can hold a target rank; elsewhere rows are counted.
     cells = []
     for j, m in enumerate(metrics):
         v = F.col(m.column)
-        los = [F.col(f"_lo{j}_{i}") for i in range(n_labels)]
-        his = [F.col(f"_hi{j}_{i}") for i in range(n_labels)]
-        below = sum((b < v).cast("int") for b in los + his)
-        at = reduce(or_, [b == v for b in los + his])
-        inside = reduce(or_, [(lo < v) & (v < hi) for lo, hi in zip(los, his)])
+        bounds = F.col(f"_b{j}")
+        below = _below(bounds, v, n_bounds)
+        at = F.array_contains(bounds, v)
+        keep = at | (F.call_function("shiftright", F.col(f"_in{j}"), below) % 2 == 1)
         cells.append(F.struct(F.lit(j).alias("metric"), (below * 2 + at.cast("int")).alias("cell"),
-                              F.when(at | inside, v).alias("value")))
-    counted = (joined.select(*group_cols, "sample_count", F.explode(F.array(*cells)).alias("_c"))
-               .select(*group_cols, "sample_count", "_c.*")
-               .groupBy(*group_cols, "sample_count", "metric", "cell", "value")
+                              F.when(keep, v).alias("value")))
+    counted = (joined.select(*group_cols, F.explode(F.array(*cells)).alias("_c"))
+               .select(*group_cols, "_c.*")
+               .groupBy(*group_cols, "metric", "cell", "value")
                .agg(F.count(F.lit(1)).alias("cnt")))
 
-    # Each metric contributes exactly sample_count rows, so ranks restart at
-    # metric * sample_count inside the group's running sum.
-    w = (Window.partitionBy(*group_cols).orderBy("metric", "cell", "value")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (counted.withColumn("_end", F.sum("cnt").over(w) - F.col("metric") * F.col("sample_count"))
+    # Each metric contributes exactly n rows of the group, so ranks restart
+    # at metric * n inside the group's running sum.
+    group = Window.partitionBy(*group_cols)
+    w = group.orderBy("metric", "cell", "value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = (F.sum("cnt").over(group) / F.lit(len(metrics))).cast("long")
+    ranked = (counted.withColumn("sample_count", n)
+              .withColumn("_end", F.sum("cnt").over(w) - F.col("metric") * F.col("sample_count"))
               .withColumn("_start", F.col("_end") - F.col("cnt") + 1))
-
-    missed = F.raise_error(F.lit("percentile rank fell outside its bracket; raise the accuracy"))
-    picks = []
+    ranks = None
     for j, m in enumerate(metrics):
-        for label in labels:
-            k = target_rank(F.col("sample_count"), m.raw_percentile(label))
-            hit = (F.col("metric") == j) & (k >= F.col("_start")) & (k <= F.col("_end"))
-            value = F.when(F.col("value").isNull(), missed).otherwise(F.col("value"))
-            picks.append(F.max(F.when(hit, value)).alias(f"{m.prefix}_p{label}"))
-    return ranked.groupBy(*group_cols, "sample_count").agg(*picks)
+        arr = F.array(*[F.struct(F.lit(i).alias("label"), target_rank(F.col("sample_count"), m.raw_percentile(lab))
+                                 .alias("k")) for i, lab in enumerate(labels)])
+        ranks = arr if ranks is None else F.when(F.col("metric") == j, arr).otherwise(ranks)
+    missed = F.raise_error(F.lit("percentile rank fell outside its bracket; raise the accuracy"))
+    hits = ranked.select(
+        *group_cols, "sample_count", "metric", F.col("value"),
+        F.explode(F.filter(ranks, lambda t: (t["k"] >= F.col("_start")) & (t["k"] <= F.col("_end")))).alias("_t"))
+    hits = hits.select(*group_cols, "sample_count",
+                       F.struct("metric", F.col("_t.label").alias("label"), F.when(F.col("value").isNull(), missed)
+                                .otherwise(F.col("value")).alias("value")).alias("_hit"))
+    picked = hits.groupBy(*group_cols, "sample_count").agg(F.array_sort(F.collect_list("_hit")).alias("_hits"))
+    values = [F.col("_hits")[j * n_labels + i]["value"].alias(f"{m.prefix}_p{label}")
+              for j, m in enumerate(metrics) for i, label in enumerate(labels)]
+    return picked.select(*group_cols, "sample_count", *values)
 
 
 def approximate_percentiles(rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[SummaryMetric],
