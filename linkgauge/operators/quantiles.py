@@ -124,13 +124,20 @@ def percentile_brackets(rows: DataFrame, group_cols: Sequence[str], metrics: Seq
     return shaped.select(*out)
 
 
+def _key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null keys as equal (keys outside a granularity are null)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
+
+
 def _attach_brackets(rows: DataFrame, brackets: DataFrame, group_cols: list[str], n_groups: int,
                      n_rows: int, row_bytes: int, split_rows: int, broadcast_bytes: int | None) -> DataFrame:
     spark = rows.sparkSession
     limit = broadcast_limit_bytes(spark) if broadcast_bytes is None else broadcast_bytes
     if n_groups * row_bytes <= limit:
         # Small bracket table (checked size): no shuffle of the raw rows at all.
-        return rows.join(F.broadcast(brackets), group_cols)
+        return _key_join(rows, F.broadcast(brackets), group_cols)
     # Large bracket table: shuffle join. Groups above `split` rows are cut into
     # pieces by a per-row position, and their brackets are copied per piece.
     # Fewer than MAX_SPLIT_GROUPS groups can exceed `split`, which bounds the
@@ -138,14 +145,14 @@ def _attach_brackets(rows: DataFrame, brackets: DataFrame, group_cols: list[str]
     split = max(split_rows, math.ceil(n_rows / min(4 * shuffle_partitions(spark), MAX_SPLIT_GROUPS)), 1)
     hot = brackets.where(F.col("sample_count") > split).select(
         *group_cols, F.ceil(F.col("sample_count") / F.lit(split)).cast("int").alias("_pieces"))
-    tagged = (rows.join(F.broadcast(hot), group_cols, "left")
+    tagged = (_key_join(rows, F.broadcast(hot), group_cols, "left")
               .withColumn("_piece", F.when(F.col("_pieces").isNull(), F.lit(0))
                           .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_pieces")).cast("int")))
               .drop("_pieces"))
-    spread = (brackets.join(F.broadcast(hot), group_cols, "left")
+    spread = (_key_join(brackets, F.broadcast(hot), group_cols, "left")
               .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1)))
               .drop("_pieces"))
-    return tagged.join(spread, group_cols + ["_piece"]).drop("_piece")
+    return _key_join(tagged, spread, group_cols + ["_piece"]).drop("_piece")
 
 
 def _below(bounds: Column, v: Column, size: int) -> Column:

@@ -87,3 +87,37 @@ def merge_directions(down: DataFrame, up: DataFrame, keys: Sequence[str],
     joined = d.join(u, on, "inner")
     pct = [c for c in S.percentile_columns() if c in joined.columns]
     return joined.select(*on, "sample_count_down", "sample_count_up", *pct)
+
+
+def summarize_granularities(measurements: DataFrame, direction: str, granularities: Sequence[str] = S.GRANULARITIES,
+                            *, periods: DataFrame | None = None, cells: DataFrame | None = None,
+                            accuracy: int | None = None) -> DataFrame:
+    """Summaries of several granularities from one scan and one percentile pass.
+
+    Each test is repeated once per granularity for which it is complete, with
+    the keys outside that granularity set to null and a ``granularity``
+    column; the repeated rows then share a single two-pass percentile job.
+    Output: ``period_start, period_end, granularity``, all six key columns,
+    ``sample_count`` and the direction's percentiles. ``cells`` (period and
+    granularity columns, a request list) restricts the build to those cells
+    before any aggregation.
+    """
+    from linkgauge.operators.filters import completeness
+    metric_cols = metric_columns(direction)
+    variants = []
+    for g in granularities:
+        keys = S.check_granularity(g)
+        variants.append(F.when(completeness(g, direction), F.struct(
+            F.lit(g).alias("granularity"),
+            *[(F.col(k) if k in keys else F.lit(None).cast(S.KEY_TYPES[k])).alias(k) for k in S.ALL_KEYS])))
+    rows = measurements.select("date", *metric_cols, F.explode(F.array(*variants)).alias("_v")).where(
+        F.col("_v").isNotNull())
+    rows = rows.select("date", *metric_cols, "_v.*")
+    rows = with_calendar_month(rows) if periods is None else with_periods(rows, periods)
+    if cells is not None:
+        wanted = cells.select(*PERIOD_COLS, "granularity").distinct()
+        rows = rows.join(F.broadcast(wanted), [*PERIOD_COLS, "granularity"], "left_semi")
+    group_cols = PERIOD_COLS + ["granularity", *S.ALL_KEYS]
+    rows = rows.select(*group_cols, *metric_cols)
+    return nearest_rank_percentiles(rows, group_cols, S.direction_metrics(direction),
+                                    accuracy=accuracy or DEFAULT_ACCURACY)

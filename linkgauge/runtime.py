@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    On a cluster an unset ``spark.checkpoint.dir`` is an error. In local mode
+    (one machine, so a local folder is shared by every task) a fresh temporary
+    folder is used instead.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="run-linkgauge-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
