@@ -8,9 +8,11 @@ names and join the result back, so it runs once per name, not once per test.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -21,6 +23,10 @@ PLACE_PREFIXES = ("state of ", "land ", "region ", "province of ", "republic of
 
 _PREFIX_RE = re.compile("^" + "".join(f"(?:{re.escape(p)})?" for p in PLACE_PREFIXES))
 
+# The function ships with the task by value, so executors need only pandas,
+# not this package on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_name(name: str | None) -> str | None:
     """NFD, drop nonspacing marks, lower-case, strip, then drop the known prefixes."""
