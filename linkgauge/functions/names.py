@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Prefixes removed after case and accent folding, tested in this order and
@@ -37,7 +38,7 @@ def normalize_name(name: str | None) -> str | None:
     return _PREFIX_RE.sub("", folded, count=1)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def normalize_name_udf(names: pd.Series) -> pd.Series:
     return names.map(normalize_name, na_action="ignore")
 
