@@ -9,6 +9,7 @@ from linkgauge import schemas as S
 from linkgauge.operators import scoring as SC
 from linkgauge.operators.geo import country_enrich
 from linkgauge.operators.reshape import percentile_slice
+from linkgauge.operators.summarize import summarize_granularities
 from linkgauge.plans.context import BASELINE_SCENARIO, Job
 from linkgauge.runtime import broadcast_if_small
 
@@ -161,16 +162,20 @@ def source_weight_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_all_levels(spark: SparkSession, folder: str) -> DataFrame:
-    """Score of every group of all six granularities and months, in one table."""
+    """Score of every group of all six granularities and months, in one table.
+
+    Each direction is summarised at all six granularities by one scan and one
+    percentile pass (keys outside a granularity are null), and the two
+    directions are joined once on month, granularity and keys, null-safely.
+    """
     job = Job(spark, folder)
     score = SC.score_column(job.baseline())
-    parts = []
-    for granularity, keys in S.GRANULARITY_KEYS.items():
-        merged = job.merged(granularity)
-        cols = [F.col(k) if k in keys else F.lit(None).cast(S.KEY_TYPES[k]).alias(k) for k in S.ALL_KEYS]
-        parts.append(merged.select(*PERIOD, F.lit(granularity).alias("granularity"), *cols,
-                                   "sample_count_down", "sample_count_up", *SC.slice_metrics(merged, 95)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("score", score)
+    group = [*PERIOD, "granularity", *S.ALL_KEYS]
+    down = (summarize_granularities(job.src.measurements("download"), "download")
+            .withColumnRenamed("sample_count", "sample_count_down"))
+    up = summarize_granularities(job.src.measurements("upload"), "upload")
+    up = up.select(*[F.col(c).alias(f"_u_{c}") for c in group],
+                   F.col("sample_count").alias("sample_count_up"), *[c for c in up.columns if c.startswith("upload_")])
+    merged = down.join(up, [down[c].eqNullSafe(up[f"_u_{c}"]) for c in group], "inner")
+    return merged.select(*group, "sample_count_down", "sample_count_up",
+                         *SC.slice_metrics(merged, 95)).withColumn("score", score)

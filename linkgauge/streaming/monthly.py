@@ -33,15 +33,16 @@ STAGED_SCHEMA = T.StructType([f for f in S.RAW_TEST_SCHEMA.fields if f.name in S
 class MonthlyCountrySummaryStream:
     """Wires a file stream of raw download tests to a month-partitioned summary table."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, state_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1):
         self.spark = spark
         self.source_dir = source_dir
+        self.files_per_batch = files_per_batch
         self.staging = f"{state_dir.rstrip('/')}/staging"
         self.output = f"{state_dir.rstrip('/')}/summary"
         self.checkpoint = f"{state_dir.rstrip('/')}/checkpoint"
 
     def _stream(self) -> DataFrame:
-        return (self.spark.readStream.schema(S.RAW_TEST_SCHEMA).option("maxFilesPerTrigger", 1)
+        return (self.spark.readStream.schema(S.RAW_TEST_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
                 .parquet(self.source_dir))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +59,11 @@ class MonthlyCountrySummaryStream:
          .partitionBy("period_start").parquet(self.output))
 
     def run_available(self) -> None:
-        """Process every file present now, then stop (resumable)."""
+        """Process every file present now, then stop (resumable).
+
+        ``source_dir`` may be a folder or a glob of files; files are taken
+        oldest first, ``files_per_batch`` per micro-batch.
+        """
         query = (self._stream().writeStream.foreachBatch(self._process)
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
