@@ -29,6 +29,13 @@ holds tens of millions of tests. This operator instead works in two passes:
 If a target rank ever lands outside its bracket (it cannot while the sketch
 keeps its error bound), the job fails with an error rather than return an
 inexact value.
+
+Most groups (a city network in one month) are small, and for them the
+brackets would cover every value anyway. A first aggregation counts each
+group and keeps the list of groups above ``small_group_rows``; the rest are
+ranked directly in one aggregation that sorts each group's values (at most
+``small_group_rows`` per group, a bounded amount of memory), and only the
+rows of the big groups take the two-pass route above.
 """
 
 from __future__ import annotations
@@ -55,6 +62,9 @@ BRACKET_SLACK = 3
 DEFAULT_SPLIT_ROWS = 4_000_000
 # At most this many groups are split, so their table is always broadcastable.
 MAX_SPLIT_GROUPS = 65_536
+# Groups up to this many rows are ranked in memory: their sorted values take
+# at most 8 bytes x rows x metrics in one task.
+DEFAULT_SMALL_GROUP_ROWS = 100_000
 
 
 def target_rank(n: Column, raw_percentile: int) -> Column:
@@ -165,16 +175,54 @@ def _below(bounds: Column, v: Column, size: int) -> Column:
 
 def nearest_rank_percentiles(rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[SummaryMetric],
                              labels: Sequence[int] = LABELS, *, accuracy: int = DEFAULT_ACCURACY,
-                             split_rows: int = DEFAULT_SPLIT_ROWS,
-                             broadcast_bytes: int | None = None) -> DataFrame:
+                             split_rows: int = DEFAULT_SPLIT_ROWS, broadcast_bytes: int | None = None,
+                             small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS) -> DataFrame:
     """Exact nearest-rank percentiles per group.
 
     ``rows`` holds ``group_cols`` and each metric's column, with no nulls in
     them. Returns ``group_cols``, ``sample_count`` (rows per group) and one
-    column ``{prefix}_p{label}`` per metric and label, in that order. Runs one
-    job eagerly (the bracket pass); the rest stays lazy.
+    column ``{prefix}_p{label}`` per metric and label, in that order. Runs the
+    group count eagerly (and, when some group is big, the bracket pass); the
+    rest stays lazy.
     """
     group_cols = list(group_cols)
+    rows = rows.select(*group_cols, *dict.fromkeys(m.column for m in metrics))
+    big = materialize(rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > F.lit(small_group_rows)).select(*group_cols), "big-groups")
+    n_big = big.count()
+    if n_big == 0:
+        return _in_memory_percentiles(rows, group_cols, metrics, labels)
+    limit = broadcast_limit_bytes(rows.sparkSession) if broadcast_bytes is None else broadcast_bytes
+    # The big-group list has at most (all rows / small_group_rows) entries;
+    # broadcast it when its estimated size fits, else let Spark shuffle.
+    fits = n_big * (24 * len(group_cols) + 16) <= limit
+    listed = F.broadcast(big) if fits else big
+    small_part = _in_memory_percentiles(_key_join(rows, listed, group_cols, "left_anti"), group_cols, metrics, labels)
+    big_part = _bracketed_percentiles(_key_join(rows, listed, group_cols, "left_semi"), group_cols, metrics, labels,
+                                      accuracy=accuracy, split_rows=split_rows, broadcast_bytes=broadcast_bytes)
+    return small_part.unionByName(big_part)
+
+
+def _in_memory_percentiles(rows: DataFrame, group_cols: list[str], metrics: Sequence[SummaryMetric],
+                           labels: Sequence[int]) -> DataFrame:
+    """Nearest ranks by sorting each group's values in one aggregation (small groups only).
+
+    ``sort_array`` orders NaN above every number, as the definition asks.
+    """
+    columns = list(dict.fromkeys(m.column for m in metrics))
+    lists = rows.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("sample_count"),
+        *[F.sort_array(F.collect_list(c)).alias(f"_s{i}") for i, c in enumerate(columns)])
+    values = [F.element_at(F.col(f"_s{columns.index(m.column)}"),
+                           target_rank(F.col("sample_count"), m.raw_percentile(label)).cast("int"))
+              .alias(f"{m.prefix}_p{label}") for m in metrics for label in labels]
+    return lists.select(*group_cols, "sample_count", *values)
+
+
+def _bracketed_percentiles(rows: DataFrame, group_cols: list[str], metrics: Sequence[SummaryMetric],
+                           labels: Sequence[int], *, accuracy: int, split_rows: int,
+                           broadcast_bytes: int | None) -> DataFrame:
+    """The two-pass route (brackets, then exact ranks inside them) for big groups."""
     n_labels = len(labels)
     n_bounds = 2 * n_labels
     brackets = materialize(percentile_brackets(rows, group_cols, metrics, labels, accuracy=accuracy),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkgauge import schemas as S
 from linkgauge.operators.filters import complete_rows, metric_columns
 from linkgauge.operators.quantiles import (
-    DEFAULT_ACCURACY, approximate_percentiles, nearest_rank_percentiles,
+    DEFAULT_ACCURACY, DEFAULT_SMALL_GROUP_ROWS, approximate_percentiles, nearest_rank_percentiles,
 )
 
 PERIOD_COLS = ["period_start", "period_end"]
@@ -46,7 +46,7 @@ def with_periods(df: DataFrame, periods: DataFrame, date_col: str = "date") -> D
 
 def summarize(measurements: DataFrame, direction: str, granularity: str, *,
               periods: DataFrame | None = None, exact: bool = True,
-              accuracy: int | None = None) -> DataFrame:
+              accuracy: int | None = None, small_group_rows: int | None = None) -> DataFrame:
     """Summary of one direction at one granularity.
 
     ``measurements`` is a flattened table of that direction (see
@@ -54,6 +54,8 @@ def summarize(measurements: DataFrame, direction: str, granularity: str, *,
     fall into calendar months. Output: ``period_start, period_end``, the
     granularity's keys, ``sample_count`` and the direction's percentile
     columns. ``exact=False`` gives bounded-memory approximate percentiles.
+    ``small_group_rows`` moves the line between groups ranked in memory and
+    groups ranked by the two-pass route.
     """
     keys = list(S.check_granularity(granularity))
     metrics = S.direction_metrics(direction)
@@ -62,8 +64,9 @@ def summarize(measurements: DataFrame, direction: str, granularity: str, *,
     rows = rows.select(*PERIOD_COLS, *keys, *metric_columns(direction))
     group_cols = PERIOD_COLS + keys
     if exact:
-        return nearest_rank_percentiles(rows, group_cols, metrics,
-                                        accuracy=accuracy or DEFAULT_ACCURACY)
+        return nearest_rank_percentiles(rows, group_cols, metrics, accuracy=accuracy or DEFAULT_ACCURACY,
+                                        small_group_rows=DEFAULT_SMALL_GROUP_ROWS if small_group_rows is None
+                                        else small_group_rows)
     return approximate_percentiles(rows, group_cols, metrics, accuracy=accuracy or 10_000)
 
 

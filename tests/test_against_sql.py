@@ -45,3 +45,17 @@ def test_job_equals_sql(spark, data_root, folder_name, name):
     rel = duckdb_over(folder).sql(sql)
     assert got.columns == rel.columns
     assert canonical(got.collect()) == canonical(rel.fetchall())
+
+
+@pytest.mark.parametrize("direction,granularity,sql", [
+    ("download", "country", summaries_sql.DOWNLOADS_BY_COUNTRY_SQL),
+    ("upload", "city", summaries_sql.UPLOADS_BY_CITY_SQL),
+])
+def test_two_pass_route_equals_sql(spark, small_dir, direction, granularity, sql):
+    """Groups above 20 tests take the bracket route; the result must not change."""
+    from linkgauge.operators.summarize import summarize
+    from linkgauge.sources.tables import TableSource
+    got = summarize(TableSource(spark, small_dir).measurements(direction), direction, granularity,
+                    small_group_rows=20)
+    rel = duckdb_over(small_dir).sql(sql)
+    assert canonical(got.collect()) == canonical(rel.fetchall())

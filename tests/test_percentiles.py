@@ -73,15 +73,25 @@ def same(a: float, b: float) -> bool:
     return (math.isnan(a) and math.isnan(b)) or a == b
 
 
-@pytest.mark.parametrize("path", ["broadcast", "split"])
-def test_exact_percentiles_match_brute_force(spark, path):
+ROUTES = {
+    # Every group is small enough to be ranked in memory.
+    "in_memory": {},
+    # Every group takes the bracket route, brackets broadcast to the rows.
+    "brackets_broadcast": {"small_group_rows": 0},
+    # Bracket route without broadcasts; groups split every 300 rows.
+    "brackets_split": {"small_group_rows": 0, "broadcast_bytes": 0, "split_rows": 300},
+    # Big groups take the bracket route, the rest are ranked in memory, and
+    # the big-group list is joined by shuffle.
+    "mixed": {"small_group_rows": 100, "broadcast_bytes": 0, "split_rows": 1000},
+}
+
+
+@pytest.mark.parametrize("route", sorted(ROUTES))
+def test_exact_percentiles_match_brute_force(spark, route):
     rows = make_rows(11)
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    if path == "broadcast":
-        got = nearest_rank_percentiles(df, ["g"], METRICS)
-    else:
-        # No broadcast of the bracket table and groups split every 300 rows.
-        got = nearest_rank_percentiles(df, ["g"], METRICS, broadcast_bytes=0, split_rows=300)
+    got = nearest_rank_percentiles(df, ["g"], METRICS, **ROUTES[route])
+    assert got.columns == ["g", "sample_count"] + [f"{m.prefix}_p{lab}" for m in METRICS for lab in S.LABELS]
     want = expected(rows)
     result = {r["g"]: r for r in got.collect()}
     assert set(result) == set(want)
@@ -95,7 +105,8 @@ def test_low_accuracy_still_exact(spark):
     """A coarse sketch widens the brackets but cannot change the answer."""
     rows = make_rows(5)
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], METRICS, accuracy=200).collect()}
+    got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], METRICS, accuracy=200,
+                                                         small_group_rows=0).collect()}
     for g, (n, vals) in expected(rows).items():
         for col, v in vals.items():
             assert same(got[g][col], v), (g, col)
@@ -104,8 +115,9 @@ def test_low_accuracy_still_exact(spark):
 def test_null_group_keys_are_groups(spark):
     rows = [(None, 1.0, 1.0, 0.0), (None, 2.0, 2.0, 0.0), ("x", 5.0, 5.0, 0.0)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r["g"]: r["sample_count"] for r in nearest_rank_percentiles(df, ["g"], METRICS).collect()}
-    assert got == {None: 2, "x": 1}
+    for small in (0, 1, 100):
+        got = nearest_rank_percentiles(df, ["g"], METRICS, small_group_rows=small).collect()
+        assert {r["g"]: r["sample_count"] for r in got} == {None: 2, "x": 1}
 
 
 def test_approximate_percentiles_are_close_in_rank(spark):
