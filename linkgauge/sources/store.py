@@ -129,7 +129,9 @@ class SummaryStore:
         stats = {tuple(r[c] for c in CELL_COLS): (r["n"], r["s"]) for r in
                  built.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n"), F.sum("sample_count").alias("s"))
                  .collect()}
-        (built.repartition(*CELL_COLS).sortWithinPartitions(*CELL_COLS, *S.ALL_KEYS)
+        # Range partitioning on cell and keys: a big cell spreads over several
+        # contiguous tasks instead of one, and each task writes few files.
+        (built.repartitionByRange(*CELL_COLS, *S.ALL_KEYS).sortWithinPartitions(*CELL_COLS, *S.ALL_KEYS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*CELL_COLS).parquet(self.cells_path))
         empty = self.spark.createDataFrame([], STORE_SCHEMA).drop(*CELL_COLS)
