@@ -45,3 +45,14 @@ FROM gazetteer
 WHERE city IS NOT NULL AND iso2 IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+# Every manifest row with its path parsed (the tables hold only version 0).
+MANIFEST_ROWS_SQL = f"""
+SELECT path,
+       CAST(strptime(substr(regexp_extract(path, '{PATH_REGEX}', 1), 1, 8), '%Y%m%d') AS DATE) AS period_start,
+       CAST(strptime(substr(regexp_extract(path, '{PATH_REGEX}', 2), 1, 8), '%Y%m%d') AS DATE) AS period_end,
+       regexp_extract(path, '{PATH_REGEX}', 3) AS dataset,
+       regexp_extract(path, '{PATH_REGEX}', 4) AS filename,
+       sha256, url
+FROM manifest_files
+"""

@@ -78,3 +78,65 @@ CITY_GROUPS_WITH_100_TESTS_SQL = f"""
 SELECT period_start, period_end, {", ".join(S.GRANULARITY_KEYS["city"])}, sample_count
 FROM ({DOWNLOADS_BY_CITY_SQL}) WHERE sample_count >= 100
 """
+
+_FLAT_DOWNLOAD = ", ".join(f"{src} AS {name}" for name, src in _FIELDS.items()) + \
+    ", a.MeanThroughputMbps AS throughput_mbps, a.MinRTT AS min_rtt_ms, a.LossRate AS loss_rate"
+_FLAT_UPLOAD = ", ".join(f"{src} AS {name}" for name, src in _FIELDS.items()) + \
+    ", a.MeanThroughputMbps AS throughput_mbps, CAST(NULL AS DOUBLE) AS min_rtt_ms, CAST(NULL AS DOUBLE) AS loss_rate"
+
+# Download tests of March 2025, flattened.
+MARCH_TESTS_SQL = f"""
+SELECT id, date, {_FLAT_DOWNLOAD}
+FROM speed_downloads WHERE date >= DATE '2025-03-01' AND date < DATE '2025-04-01'
+"""
+
+# Tests of both directions complete for the city and network granularity.
+_CITY_ASN_PRESENT = " AND ".join(f"{_FIELDS[k]} IS NOT NULL" for k in S.GRANULARITY_KEYS["city_asn"])
+COMPLETE_CITY_ASN_TESTS_SQL = f"""
+SELECT id, date, 'download' AS direction, {_FLAT_DOWNLOAD} FROM speed_downloads
+WHERE {_CITY_ASN_PRESENT} AND a.MeanThroughputMbps IS NOT NULL AND a.MinRTT IS NOT NULL AND a.LossRate IS NOT NULL
+UNION ALL
+SELECT id, date, 'upload' AS direction, {_FLAT_UPLOAD} FROM speed_uploads
+WHERE {_CITY_ASN_PRESENT} AND a.MeanThroughputMbps IS NOT NULL
+"""
+
+_METRIC_NAMES = {"download": "download_throughput_mbps", "upload": "upload_throughput_mbps",
+                 "latency": "latency_ms", "loss": "packet_loss"}
+
+
+def _merged_sql(granularity: str) -> str:
+    keys = S.GRANULARITY_KEYS[granularity]
+    down, up = summary_sql("download", granularity), summary_sql("upload", granularity)
+    return f"""
+SELECT d.period_start, d.period_end, {", ".join("d." + k for k in keys)},
+       d.sample_count AS sample_count_down, u.sample_count AS sample_count_up,
+       {", ".join(f"d.{c}" for c in S.percentile_columns(["download"]))},
+       {", ".join(f"u.{c}" for c in S.percentile_columns(["upload"]))},
+       {", ".join(f"d.{c}" for c in S.percentile_columns(["latency", "loss"]))}
+FROM ({down}) d JOIN ({up}) u USING (period_start, period_end, {", ".join(keys)})
+"""
+
+
+MERGED_COUNTRY_SQL = _merged_sql("country")
+MERGED_CITY_SQL = _merged_sql("city")
+
+# Nine rows per country and month, one per percentile label, four metrics each.
+COUNTRY_PERCENTILE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT period_start, period_end, country_code, {lab} AS percentile, "
+    + ", ".join(f"CAST({p}_p{lab} AS DOUBLE) AS {name}" for p, name in _METRIC_NAMES.items())
+    + f" FROM ({MERGED_COUNTRY_SQL})" for lab in S.LABELS)
+
+# The four scoring metrics of every merged city at the 95th label.
+CITY_METRICS_AT_P95_SQL = f"""
+SELECT period_start, period_end, {", ".join(S.GRANULARITY_KEYS["city"])},
+       {", ".join(f"CAST({p}_p95 AS DOUBLE) AS {name}" for p, name in _METRIC_NAMES.items())}
+FROM ({MERGED_CITY_SQL})
+"""
+
+# March 2025 city and network download summary in key order, with positions.
+_CITY_ASN_ORDER = ", ".join(S.GRANULARITY_KEYS["city_asn"])
+MARCH_CITY_ASN_IN_KEY_ORDER_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_CITY_ASN_ORDER}) AS BIGINT) AS position, {_CITY_ASN_ORDER},
+       sample_count, {", ".join(S.percentile_columns(["download", "latency", "loss"]))}
+FROM ({DOWNLOADS_BY_CITY_ASN_SQL}) WHERE period_start = DATE '2025-03-01'
+"""

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import canonical, duckdb_over
-from linkgauge.plans import audit, audit_sql, geo, summaries, summaries_sql
+from conftest import assert_same_rows, canonical, duckdb_over
+from linkgauge.plans import audit, audit_sql, geo, geo_sql, summaries, summaries_sql
 
 CASES = {
     "downloads_by_country": (summaries.downloads_by_country, summaries_sql.DOWNLOADS_BY_COUNTRY_SQL),
@@ -32,6 +32,15 @@ CASES = {
     "manifest_diff": (audit.manifest_diff, audit_sql.MANIFEST_DIFF_SQL),
     "field_fill_rates": (audit.field_fill_rates, audit_sql.FIELD_FILL_RATES_SQL),
     "gazetteer_keys": (geo.gazetteer_load, audit_sql.GAZETTEER_KEYS_SQL),
+    "march_tests": (summaries.period_filter_march, summaries_sql.MARCH_TESTS_SQL),
+    "complete_city_asn_tests": (summaries.complete_rows_city_asn, summaries_sql.COMPLETE_CITY_ASN_TESTS_SQL),
+    "country_percentile_rows": (summaries.percentile_table_country, summaries_sql.COUNTRY_PERCENTILE_ROWS_SQL),
+    "city_metrics_at_p95": (summaries.percentile_slice_city, summaries_sql.CITY_METRICS_AT_P95_SQL),
+    "march_city_asn_in_key_order": (summaries.summary_sorted, summaries_sql.MARCH_CITY_ASN_IN_KEY_ORDER_SQL),
+    "country_names": (geo.country_enrich, geo_sql.COUNTRY_NAMES_SQL),
+    "regions_from_paired_cities": (geo.subdivision_rollup, geo_sql.REGIONS_FROM_PAIRED_CITIES_SQL),
+    "regions_from_unpaired_cities": (geo.subdivision_rollup_unpaired, geo_sql.REGIONS_FROM_UNPAIRED_CITIES_SQL),
+    "manifest_rows": (audit.manifest_table, audit_sql.MANIFEST_ROWS_SQL),
 }
 
 
@@ -44,7 +53,7 @@ def test_job_equals_sql(spark, data_root, folder_name, name):
     got = job(spark, folder)
     rel = duckdb_over(folder).sql(sql)
     assert got.columns == rel.columns
-    assert canonical(got.collect()) == canonical(rel.fetchall())
+    assert_same_rows(got.collect(), rel.fetchall())
 
 
 @pytest.mark.parametrize("direction,granularity,sql", [
