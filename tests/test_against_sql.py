@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, canonical, duckdb_over
-from linkgauge.plans import audit, audit_sql, geo, geo_sql, summaries, summaries_sql
+from linkgauge.plans import audit, audit_sql, geo, geo_sql, scores, scores_sql, summaries, summaries_sql
 
 CASES = {
     "downloads_by_country": (summaries.downloads_by_country, summaries_sql.DOWNLOADS_BY_COUNTRY_SQL),
@@ -41,6 +41,8 @@ CASES = {
     "regions_from_paired_cities": (geo.subdivision_rollup, geo_sql.REGIONS_FROM_PAIRED_CITIES_SQL),
     "regions_from_unpaired_cities": (geo.subdivision_rollup_unpaired, geo_sql.REGIONS_FROM_UNPAIRED_CITIES_SQL),
     "manifest_rows": (audit.manifest_table, audit_sql.MANIFEST_ROWS_SQL),
+    "country_composite_score": (scores.composite_score, scores_sql.COUNTRY_COMPOSITE_SCORE_SQL),
+    "country_score_report": (scores.country_score_report, scores_sql.COUNTRY_SCORE_REPORT_SQL),
 }
 
 
