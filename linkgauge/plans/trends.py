@@ -76,19 +76,12 @@ def trend_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def trend_compare(spark: SparkSession, folder: str, primary: str = "US", secondary: str = "DE") -> DataFrame:
     """Two countries' monthly score series lined up by period.
 
-    Either series may have gaps (a full outer join on the period); when the
-    primary entity has no points at all the result is empty.
+    Either series may have gaps (a full outer join on the period, null on the
+    side lacking it); when the primary entity has no points at all the result
+    is empty.
     """
     series = country_trend(spark, folder)
-    a = series.where(F.col("country_code") == F.lit(primary)).select(
-        *PERIOD, F.col("score").alias("primary_score"),
-        F.col("download_throughput_mbps").alias("primary_download_throughput_mbps"))
-    b = series.where(F.col("country_code") == F.lit(secondary)).select(
-        *PERIOD, F.col("score").alias("secondary_score"),
-        F.col("download_throughput_mbps").alias("secondary_download_throughput_mbps"))
-    joined = a.join(b, PERIOD, "full_outer")
-    has_primary = a.limit(1).count() > 0
-    out = joined.select(*PERIOD, F.lit(primary).alias("primary"), F.lit(secondary).alias("secondary"),
-                        "primary_score", "secondary_score", "primary_download_throughput_mbps",
-                        "secondary_download_throughput_mbps")
-    return out if has_primary else out.limit(0)
+    a = series.where(F.col("country_code") == F.lit(primary)).select(*PERIOD, F.col("score").alias("primary_score"))
+    b = series.where(F.col("country_code") == F.lit(secondary)).select(*PERIOD, F.col("score").alias("secondary_score"))
+    joined = a.join(b, PERIOD, "full_outer").select(*PERIOD, "primary_score", "secondary_score")
+    return joined if a.limit(1).count() > 0 else joined.limit(0)

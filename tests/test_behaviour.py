@@ -136,3 +136,21 @@ def test_usage_counts_corrupt_statistics_as_zero(spark):
     assert total["tables"] == 5 and total["parquet_bytes"] == 15000
     assert total["billed_bytes"] == 100 and abs(total["query_seconds"] - 2.5) < 1e-12
     assert len(rows) == 6
+
+
+def test_trend_compare_keeps_gaps_of_either_side(spark, small_dir):
+    from linkgauge.plans import trends
+    series = trends.country_trend(spark, small_dir)
+    points = {}
+    for r in series.collect():
+        points.setdefault(r["country_code"], {})[r["period_start"]] = r["score"]
+    # The busiest country against the one with the fewest months: the second has gaps.
+    first = max(points, key=lambda c: len(points[c]))
+    second = min(points, key=lambda c: len(points[c]))
+    got = {r["period_start"]: (r["primary_score"], r["secondary_score"])
+           for r in trends.trend_compare(spark, small_dir, first, second).collect()}
+    assert set(got) == set(points[first]) | set(points[second])
+    for month, (a, b) in got.items():
+        assert a == points[first].get(month)
+        assert b == points[second].get(month)
+    assert trends.trend_compare(spark, small_dir, "ZZ", first).count() == 0
