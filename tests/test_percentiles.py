@@ -130,3 +130,30 @@ def test_approximate_percentiles_are_close_in_rank(spark):
         v = got["mid"][f"download_p{lab}"]
         rank = values.index(v) + 1
         assert abs(rank - math.ceil(lab * n / 100)) <= max(1, n // 1000 + 1)
+
+
+def test_approximate_percentiles_exact_up_to_1000_rows_then_small_rank_error(spark):
+    rng = random.Random(23)
+    rows = []
+    sizes = {"g7": 7, "g100": 100, "g999": 999, "g1000": 1000, "g20000": 20_000}
+    for g, n in sizes.items():
+        for _ in range(n):
+            v = rng.choice([float(rng.randint(0, 50)), rng.random() * 1000, float("nan")]) \
+                if rng.random() < 0.05 else rng.lognormvariate(3, 1)
+            rows.append((g, v, rng.expovariate(0.05), rng.choice([0.0, 0.0, rng.random() / 10])))
+    df = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    got = {r["g"]: r for r in approximate_percentiles(df, ["g"], METRICS).collect()}
+    for g, n in sizes.items():
+        group = [r for r in rows if r[0] == g]
+        assert got[g]["sample_count"] == n
+        for m in METRICS:
+            idx = {"throughput_mbps": 1, "min_rtt_ms": 2, "loss_rate": 3}[m.column]
+            ordered = sorted((r[idx] for r in group), key=sort_key)
+            for lab in S.LABELS:
+                value = got[g][f"{m.prefix}_p{lab}"]
+                k = math.ceil(m.raw_percentile(lab) * n / 100)
+                if n <= 1000:
+                    assert same(value, ordered[k - 1]), (g, m.prefix, lab)
+                else:
+                    ranks = [i + 1 for i, x in enumerate(ordered) if same(x, value)]
+                    assert ranks and min(abs(r - k) for r in ranks) <= 0.001 * n + 1, (g, m.prefix, lab)
