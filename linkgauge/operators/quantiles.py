@@ -176,19 +176,23 @@ def _below(bounds: Column, v: Column, size: int) -> Column:
 def nearest_rank_percentiles(rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[SummaryMetric],
                              labels: Sequence[int] = LABELS, *, accuracy: int = DEFAULT_ACCURACY,
                              split_rows: int = DEFAULT_SPLIT_ROWS, broadcast_bytes: int | None = None,
-                             small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS) -> DataFrame:
+                             small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS,
+                             group_counts: DataFrame | None = None) -> DataFrame:
     """Exact nearest-rank percentiles per group.
 
     ``rows`` holds ``group_cols`` and each metric's column, with no nulls in
     them. Returns ``group_cols``, ``sample_count`` (rows per group) and one
     column ``{prefix}_p{label}`` per metric and label, in that order. Runs the
     group count eagerly (and, when some group is big, the bracket pass); the
-    rest stays lazy.
+    rest stays lazy. ``group_counts`` (``group_cols`` and ``_n``, the rows per
+    group) replaces the counting of ``rows`` when the caller can count more
+    cheaply, e.g. before the rows are repeated.
     """
     group_cols = list(group_cols)
     rows = rows.select(*group_cols, *dict.fromkeys(m.column for m in metrics))
-    big = materialize(rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > F.lit(small_group_rows)).select(*group_cols), "big-groups")
+    if group_counts is None:
+        group_counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    big = materialize(group_counts.where(F.col("_n") > F.lit(small_group_rows)).select(*group_cols), "big-groups")
     n_big = big.count()
     if n_big == 0:
         return _in_memory_percentiles(rows, group_cols, metrics, labels)

@@ -92,6 +92,19 @@ def merge_directions(down: DataFrame, up: DataFrame, keys: Sequence[str],
     return joined.select(*on, "sample_count_down", "sample_count_up", *pct)
 
 
+def _repeat_per_granularity(df: DataFrame, granularities: Sequence[str], complete, carry: Sequence[str]) -> DataFrame:
+    """One copy of each row per granularity it is complete for (``complete(g)``
+    a Column), keys outside that granularity null, with ``carry`` columns."""
+    variants = []
+    for g in granularities:
+        keys = S.check_granularity(g)
+        variants.append(F.when(complete(g), F.struct(
+            F.lit(g).alias("granularity"),
+            *[(F.col(k) if k in keys else F.lit(None).cast(S.KEY_TYPES[k])).alias(k) for k in S.ALL_KEYS])))
+    out = df.select("date", *carry, F.explode(F.array(*variants)).alias("_v")).where(F.col("_v").isNotNull())
+    return out.select("date", *carry, "_v.*")
+
+
 def summarize_granularities(measurements: DataFrame, direction: str, granularities: Sequence[str] = S.GRANULARITIES,
                             *, periods: DataFrame | None = None, cells: DataFrame | None = None,
                             accuracy: int | None = None) -> DataFrame:
@@ -104,23 +117,31 @@ def summarize_granularities(measurements: DataFrame, direction: str, granulariti
     ``sample_count`` and the direction's percentiles. ``cells`` (period and
     granularity columns, a request list) restricts the build to those cells
     before any aggregation.
+
+    Group sizes are counted before the repeat: tests sharing a day, all keys
+    and the completeness of each granularity collapse to one counted row in
+    a map-side aggregation, and only those rows are repeated and summed.
     """
     from linkgauge.operators.filters import completeness
     metric_cols = metric_columns(direction)
-    variants = []
-    for g in granularities:
-        keys = S.check_granularity(g)
-        variants.append(F.when(completeness(g, direction), F.struct(
-            F.lit(g).alias("granularity"),
-            *[(F.col(k) if k in keys else F.lit(None).cast(S.KEY_TYPES[k])).alias(k) for k in S.ALL_KEYS])))
-    rows = measurements.select("date", *metric_cols, F.explode(F.array(*variants)).alias("_v")).where(
-        F.col("_v").isNotNull())
-    rows = rows.select("date", *metric_cols, "_v.*")
-    rows = with_calendar_month(rows) if periods is None else with_periods(rows, periods)
-    if cells is not None:
-        wanted = cells.select(*PERIOD_COLS, "granularity").distinct()
-        rows = rows.join(F.broadcast(wanted), [*PERIOD_COLS, "granularity"], "left_semi")
+    granularities = list(granularities)
     group_cols = PERIOD_COLS + ["granularity", *S.ALL_KEYS]
+
+    def placed(df: DataFrame) -> DataFrame:
+        df = with_calendar_month(df) if periods is None else with_periods(df, periods)
+        if cells is not None:
+            wanted = cells.select(*PERIOD_COLS, "granularity").distinct()
+            df = df.join(F.broadcast(wanted), [*PERIOD_COLS, "granularity"], "left_semi")
+        return df
+
+    flags = {g: f"_ok_{i}" for i, g in enumerate(granularities)}
+    counted = (measurements.select("date", *S.ALL_KEYS, *[completeness(g, direction).alias(flags[g])
+                                                          for g in granularities])
+               .groupBy("date", *S.ALL_KEYS, *flags.values()).agg(F.count(F.lit(1)).alias("_c")))
+    counts = (placed(_repeat_per_granularity(counted, granularities, lambda g: F.col(flags[g]), ["_c"]))
+              .groupBy(*group_cols).agg(F.sum("_c").alias("_n")))
+    rows = placed(_repeat_per_granularity(measurements, granularities, lambda g: completeness(g, direction),
+                                          metric_cols))
     rows = rows.select(*group_cols, *metric_cols)
     return nearest_rank_percentiles(rows, group_cols, S.direction_metrics(direction),
-                                    accuracy=accuracy or DEFAULT_ACCURACY)
+                                    accuracy=accuracy or DEFAULT_ACCURACY, group_counts=counts)

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from linkgauge import schemas as S
 from linkgauge.operators import audit as A
 from linkgauge.operators import scoring as SC
 from linkgauge.operators.summarize import summarize
@@ -154,3 +155,17 @@ def test_trend_compare_keeps_gaps_of_either_side(spark, small_dir):
         assert a == points[first].get(month)
         assert b == points[second].get(month)
     assert trends.trend_compare(spark, small_dir, "ZZ", first).count() == 0
+
+
+def test_multi_granularity_pass_equals_single_summaries(spark, odd_dir):
+    from linkgauge.operators.summarize import summarize_granularities
+    from linkgauge.sources.tables import TableSource
+    src = TableSource(spark, odd_dir)
+    for direction in ("download", "upload"):
+        both = summarize_granularities(src.measurements(direction), direction, ["country", "city_asn"])
+        for g in ("country", "city_asn"):
+            keys = list(S.GRANULARITY_KEYS[g])
+            single = summarize(src.measurements(direction), direction, g)
+            cols = single.columns
+            part = both.where(F.col("granularity") == g).select(*cols)
+            assert sorted(map(repr, part.collect())) == sorted(map(repr, single.collect())), (direction, g, keys)

@@ -11,6 +11,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgauge import schemas as S
@@ -157,3 +158,12 @@ def test_approximate_percentiles_exact_up_to_1000_rows_then_small_rank_error(spa
                 else:
                     ranks = [i + 1 for i, x in enumerate(ordered) if same(x, value)]
                     assert ranks and min(abs(r - k) for r in ranks) <= 0.001 * n + 1, (g, m.prefix, lab)
+
+
+def test_counts_given_by_the_caller_route_groups_the_same(spark):
+    rows = make_rows(17)
+    df = spark.createDataFrame(rows, SCHEMA)
+    counts = df.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
+    plain = nearest_rank_percentiles(df, ["g"], METRICS, small_group_rows=100).collect()
+    hinted = nearest_rank_percentiles(df, ["g"], METRICS, small_group_rows=100, group_counts=counts).collect()
+    assert sorted(map(repr, plain)) == sorted(map(repr, hinted))
