@@ -64,12 +64,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A generous per-row size from the schema (strings and nested values 64 bytes)."""
+    from pyspark.sql import types as T
+    fixed = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DateType,
+             T.TimestampType, T.BooleanType)
+    return 16 + sum(8 if isinstance(f.dataType, fixed) else 64 for f in df.schema.fields)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when its size is proven small.
 
-    The count runs on the (small) table only; beyond the limit the join falls
-    back to a shuffle join chosen by the optimizer.
+    Small means at most ``max_rows`` rows and an estimated size within the
+    session's broadcast threshold. The count runs on this (small) table only,
+    stopping one row past the limit; beyond it the join falls back to a
+    shuffle join chosen by the optimizer.
     """
     from pyspark.sql import functions as F
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit_rows = min(max_rows, broadcast_limit_bytes(df.sparkSession) // estimated_row_bytes(df))
+    if limit_rows <= 0:
+        return df
+    n = df.limit(limit_rows + 1).count()
+    return F.broadcast(df) if n <= limit_rows else df

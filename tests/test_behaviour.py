@@ -169,3 +169,16 @@ def test_multi_granularity_pass_equals_single_summaries(spark, odd_dir):
             cols = single.columns
             part = both.where(F.col("granularity") == g).select(*cols)
             assert sorted(map(repr, part.collect())) == sorted(map(repr, single.collect())), (direction, g, keys)
+
+
+def test_broadcast_only_with_a_proven_size(spark):
+    from linkgauge.runtime import broadcast_if_small
+    df = spark.range(5000).selectExpr("id", "cast(id as string) as name")
+    assert broadcast_if_small(df) is not df                       # 5000 small rows: broadcast
+    assert broadcast_if_small(df, max_rows=100) is df              # too many rows
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        assert broadcast_if_small(df) is df                        # too many bytes for the threshold
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
