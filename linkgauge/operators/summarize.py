@@ -29,19 +29,25 @@ def with_calendar_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("period_start", start).withColumn("period_end", F.add_months(start, 1))
 
 
-def with_periods(df: DataFrame, periods: DataFrame, date_col: str = "date") -> DataFrame:
+def with_periods(df: DataFrame, periods: DataFrame, date_col: str = "date",
+                 keys: Sequence[str] = ()) -> DataFrame:
     """Pair each row with every requested period containing its date.
 
-    ``periods`` holds ``period_start``/``period_end`` (valid, half-open). The
-    periods are expanded to one row per day and broadcast, so this is an
-    equi-join on the date with no shuffle of the rows; overlapping periods
+    ``periods`` holds ``period_start``/``period_end`` (valid, half-open) and
+    any ``keys`` columns, which must then match between a row and its
+    period (e.g. the granularity a period was requested for). The periods
+    are expanded to one row per day and broadcast, so this is an equi-join
+    on the date (and keys) with no shuffle of the rows; overlapping periods
     repeat a row once per period. The day table's size is bounded by the
     request list, not by the data.
     """
-    days = (periods.select(*PERIOD_COLS).distinct()
-            .withColumn("_day", F.explode(F.sequence(F.col("period_start"), F.date_sub(F.col("period_end"), 1))))
-            )
-    return df.join(F.broadcast(days), F.col(date_col) == F.col("_day")).drop("_day")
+    renamed = {k: f"_k{i}" for i, k in enumerate(keys)}
+    days = (periods.select(*PERIOD_COLS, *[F.col(k).alias(a) for k, a in renamed.items()]).distinct()
+            .withColumn("_day", F.explode(F.sequence(F.col("period_start"), F.date_sub(F.col("period_end"), 1)))))
+    on = F.col(date_col) == F.col("_day")
+    for k, a in renamed.items():
+        on = on & (F.col(k) == F.col(a))
+    return df.join(F.broadcast(days), on).drop("_day", *renamed.values())
 
 
 def summarize(measurements: DataFrame, direction: str, granularity: str, *,
@@ -128,11 +134,11 @@ def summarize_granularities(measurements: DataFrame, direction: str, granulariti
     group_cols = PERIOD_COLS + ["granularity", *S.ALL_KEYS]
 
     def placed(df: DataFrame) -> DataFrame:
-        df = with_calendar_month(df) if periods is None else with_periods(df, periods)
+        # With a request list, a row meets only the periods requested for
+        # its own granularity.
         if cells is not None:
-            wanted = cells.select(*PERIOD_COLS, "granularity").distinct()
-            df = df.join(F.broadcast(wanted), [*PERIOD_COLS, "granularity"], "left_semi")
-        return df
+            return with_periods(df, cells.select(*PERIOD_COLS, "granularity"), keys=["granularity"])
+        return with_calendar_month(df) if periods is None else with_periods(df, periods)
 
     flags = {g: f"_ok_{i}" for i, g in enumerate(granularities)}
     counted = (measurements.select("date", *S.ALL_KEYS, *[completeness(g, direction).alias(flags[g])

@@ -171,6 +171,27 @@ def test_multi_granularity_pass_equals_single_summaries(spark, odd_dir):
             assert sorted(map(repr, part.collect())) == sorted(map(repr, single.collect())), (direction, g, keys)
 
 
+def test_requested_cells_equal_single_summaries_of_each_request(spark, odd_dir):
+    from linkgauge.operators.summarize import summarize_granularities
+    from linkgauge.sources.tables import TableSource
+    src = TableSource(spark, odd_dir)
+    # Overlapping requests: a month and the quarter holding it for one
+    # granularity, only the month for the other.
+    requests = [(dt.date(2025, 3, 1), dt.date(2025, 4, 1), "country"),
+                (dt.date(2025, 1, 1), dt.date(2025, 4, 1), "country"),
+                (dt.date(2025, 3, 1), dt.date(2025, 4, 1), "city_asn")]
+    cells = spark.createDataFrame(requests, "period_start date, period_end date, granularity string")
+    for direction in ("download", "upload"):
+        built = summarize_granularities(src.measurements(direction), direction, ["city_asn", "country"],
+                                        periods=cells, cells=cells)
+        for g in ("country", "city_asn"):
+            periods = cells.where(F.col("granularity") == g).drop("granularity")
+            single = summarize(src.measurements(direction), direction, g, periods=periods)
+            part = built.where(F.col("granularity") == g).select(*single.columns)
+            assert single.count() > 0
+            assert sorted(map(repr, part.collect())) == sorted(map(repr, single.collect())), (direction, g)
+
+
 def test_broadcast_only_with_a_proven_size(spark):
     from linkgauge.runtime import broadcast_if_small
     df = spark.range(5000).selectExpr("id", "cast(id as string) as name")
