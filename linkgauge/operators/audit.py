@@ -174,6 +174,41 @@ def field_fill_rates(raw: DataFrame, direction: str, fraction: float | None = No
                        F.col("total").cast("long"), F.try_divide(F.col("filled"), F.col("total")).alias("rate"))
 
 
+# Arrival-lag bands (whole days after the test's UTC date) of the lag profile.
+LAG_BANDS = [("lag_1_7", 1, 7), ("lag_8_30", 8, 30), ("lag_31_60", 31, 60)]
+
+
+def arrival_lag_profile(raw: DataFrame, direction: str) -> DataFrame:
+    """How late tests reach the table, per calendar month of their date.
+
+    The lag is the number of whole days from the start of the test's date
+    (UTC) to its ``ingest_time``. Counts per month: all tests, those ingested
+    on their own day (lag 0 or less), those in each band of ``LAG_BANDS``,
+    those later than the last band, and those without an ingest time;
+    ``late_share`` is the share of tests with a lag of 1 day or more and
+    ``max_lag_days`` the largest lag. Repeated rows count; rows without a
+    date have no month and are left out. One map-side-combined aggregation
+    keyed by month, so the shuffle carries one row per month and task.
+    """
+    lag = F.floor((F.unix_seconds(F.col("ingest_time")) - F.unix_date(F.col("date")).cast("long") * 86400) / 86400)
+    rows = raw.where(F.col("date").isNotNull()).select(F.trunc("date", "month").alias("period_start"),
+                                                       lag.cast("long").alias("_lag"))
+
+    last = LAG_BANDS[-1][2]
+    agg = rows.groupBy("period_start").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count_if(F.col("_lag") <= 0).alias("on_time"),
+        *[F.count_if(F.col("_lag").between(lo, hi)).alias(name) for name, lo, hi in LAG_BANDS],
+        F.count_if(F.col("_lag") > last).alias(f"lag_over_{last}"),
+        F.count_if(F.col("_lag").isNull()).alias("unknown_arrival"),
+        F.count_if(F.col("_lag") >= 1).alias("_late"),
+        F.max("_lag").alias("max_lag_days"))
+    return agg.select("period_start", F.add_months("period_start", 1).alias("period_end"),
+                      F.lit(direction).alias("direction"), "tests", "on_time", *[n for n, _, _ in LAG_BANDS],
+                      f"lag_over_{last}", "unknown_arrival",
+                      (F.col("_late") / F.col("tests")).alias("late_share"), "max_lag_days")
+
+
 def percentile_drift(a: DataFrame, b: DataFrame, keys: Sequence[str], columns: Sequence[str],
                      tolerance: float = 0.03) -> DataFrame:
     """Relative change per group and percentile column between two builds.

@@ -84,6 +84,14 @@ def field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
         A.field_fill_rates(job.src.raw_tests("upload"), "upload"))
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and direction, how many tests arrived on their day, 1-7, 8-30,
+    31-60 or more days late: how far back a rebuild for late rows must reach."""
+    job = Job(spark, folder)
+    return A.arrival_lag_profile(job.src.raw_tests("download"), "download").unionByName(
+        A.arrival_lag_profile(job.src.raw_tests("upload"), "upload"))
+
+
 def percentile_drift(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 10, 1),
                      tolerance: float = 0.03) -> DataFrame:
     """Change of each country percentile between a build without late rows and a full build."""

@@ -37,6 +37,28 @@ SELECT direction, field, CAST(filled AS BIGINT) AS filled, CAST(total AS BIGINT)
 FROM f UNPIVOT (filled FOR field IN (country_code, subdivision1_iso_code, subdivision1_name, city, asn, as_name))
 """
 
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH t AS (
+  SELECT 'download' AS direction, date, ingest_time FROM speed_downloads
+  UNION ALL SELECT 'upload' AS direction, date, ingest_time FROM speed_uploads
+), l AS (
+  SELECT direction, CAST(date_trunc('month', date) AS DATE) AS period_start,
+         CAST(floor((epoch(ingest_time) - epoch(CAST(date AS TIMESTAMP))) / 86400) AS BIGINT) AS lag
+  FROM t WHERE date IS NOT NULL
+)
+SELECT period_start, CAST(period_start + INTERVAL 1 MONTH AS DATE) AS period_end, direction,
+       COUNT(*) AS tests,
+       COUNT(*) FILTER (WHERE lag <= 0) AS on_time,
+       COUNT(*) FILTER (WHERE lag BETWEEN 1 AND 7) AS lag_1_7,
+       COUNT(*) FILTER (WHERE lag BETWEEN 8 AND 30) AS lag_8_30,
+       COUNT(*) FILTER (WHERE lag BETWEEN 31 AND 60) AS lag_31_60,
+       COUNT(*) FILTER (WHERE lag > 60) AS lag_over_60,
+       COUNT(*) FILTER (WHERE lag IS NULL) AS unknown_arrival,
+       COUNT(*) FILTER (WHERE lag >= 1) / COUNT(*) AS late_share,
+       MAX(lag) AS max_lag_days
+FROM l GROUP BY period_start, direction
+"""
+
 GAZETTEER_KEYS_SQL = """
 SELECT upper(iso2) AS country, lower(COALESCE(admin_name, '')) AS region, lower(city) AS city,
        arg_max(lat, ordinal) AS lat, arg_max(lng, ordinal) AS lng,

@@ -31,6 +31,7 @@ CASES = {
     "file_inventory": (audit.file_inventory, audit_sql.FILE_INVENTORY_SQL),
     "manifest_diff": (audit.manifest_diff, audit_sql.MANIFEST_DIFF_SQL),
     "field_fill_rates": (audit.field_fill_rates, audit_sql.FIELD_FILL_RATES_SQL),
+    "late_arrival_profile": (audit.late_arrival_profile, audit_sql.LATE_ARRIVAL_PROFILE_SQL),
     "gazetteer_keys": (geo.gazetteer_load, audit_sql.GAZETTEER_KEYS_SQL),
     "march_tests": (summaries.period_filter_march, summaries_sql.MARCH_TESTS_SQL),
     "complete_city_asn_tests": (summaries.complete_rows_city_asn, summaries_sql.COMPLETE_CITY_ASN_TESTS_SQL),
