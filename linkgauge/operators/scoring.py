@@ -275,3 +275,22 @@ def slice_metrics(merged: DataFrame, percentile: int = 95) -> list[Column]:
             raise ValueError(f"no percentile column {name!r}; available labels are {list(S.LABELS)}")
         cols.append(F.col(name).cast("double").alias(requirement))
     return cols
+
+
+def score_bands(scored: DataFrame, group_cols: Sequence[str], n_bands: int = 5) -> DataFrame:
+    """How many scored groups fall in each equal-width score band, per ``group_cols``.
+
+    Scores in [0, 1] are cut into ``n_bands`` bands ``[low, high)``; the last
+    band also holds 1. Groups without a score (a null score) form a row of
+    their own with null band bounds. Output: ``group_cols``, ``band_low``,
+    ``band_high``, ``groups`` and ``tests`` (their summed download tests),
+    one row per non-empty band. A partial aggregation per task keeps the
+    shuffle at one row per band, group and task.
+    """
+    # ``least`` skips nulls, so a missing score is kept null explicitly.
+    band = F.when(F.col("score").isNotNull(), F.least(F.floor(F.col("score") * n_bands), F.lit(n_bands - 1)))
+    banded = scored.select(*group_cols, band.alias("_band"), "sample_count_down")
+    agg = banded.groupBy(*group_cols, "_band").agg(F.count(F.lit(1)).alias("groups"),
+                                                   F.sum("sample_count_down").alias("tests"))
+    return agg.select(*group_cols, (F.col("_band") / n_bands).alias("band_low"),
+                      ((F.col("_band") + 1) / n_bands).alias("band_high"), "groups", "tests")

@@ -179,3 +179,13 @@ def score_all_levels(spark: SparkSession, folder: str) -> DataFrame:
     merged = down.join(up, [down[c].eqNullSafe(up[f"_u_{c}"]) for c in group], "inner")
     return merged.select(*group, "sample_count_down", "sample_count_up",
                          *SC.slice_metrics(merged, 95)).withColumn("score", score)
+
+
+def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and granularity, how many groups score in each fifth of [0, 1].
+
+    Tracks how quality spreads across regions, cities and networks, beyond
+    the country means: the groups of ``score_all_levels`` counted per score
+    band, with the download tests they hold.
+    """
+    return SC.score_bands(score_all_levels(spark, folder), [*PERIOD, "granularity"])

@@ -203,3 +203,31 @@ def test_broadcast_only_with_a_proven_size(spark):
         assert broadcast_if_small(df) is df                        # too many bytes for the threshold
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_score_bands_edges_and_nulls(spark):
+    # Made-up scores on the band edges, inside bands and missing.
+    rows = [("a", 0.0, 3), ("a", 0.2, 4), ("a", 0.39, 5), ("a", 1.0, 6), ("a", 0.8, 7), ("a", None, 8),
+            ("b", None, 1), ("b", 0.5, 2)]
+    scored = spark.createDataFrame(rows, "g string, score double, sample_count_down bigint")
+    got = {(r["g"], r["band_low"], r["band_high"]): (r["groups"], r["tests"])
+           for r in SC.score_bands(scored, ["g"]).collect()}
+    assert got == {("a", 0.0, 0.2): (1, 3), ("a", 0.2, 0.4): (2, 9), ("a", 0.8, 1.0): (2, 13),
+                   ("a", None, None): (1, 8), ("b", None, None): (1, 1), ("b", 0.4, 0.6): (1, 2)}
+
+
+def test_score_distribution_counts_every_scored_group(spark, small_dir):
+    import math
+    from collections import Counter
+    groups, tests = Counter(), Counter()
+    for r in scores.score_all_levels(spark, small_dir).collect():
+        band = None if r["score"] is None else min(math.floor(r["score"] * 5), 4)
+        key = (r["period_start"], r["granularity"], band)
+        groups[key] += 1
+        tests[key] += r["sample_count_down"]
+    got = scores.score_distribution(spark, small_dir).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        band = None if r["band_low"] is None else round(r["band_low"] * 5)
+        key = (r["period_start"], r["granularity"], band)
+        assert (r["groups"], r["tests"]) == (groups[key], tests[key]), key
