@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgauge import schemas as S
@@ -189,3 +189,21 @@ def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     band, with the download tests they hold.
     """
     return SC.score_bands(score_all_levels(spark, folder), [*PERIOD, "granularity"])
+
+
+def network_rank(spark: SparkSession, folder: str, percentile: int = 95) -> DataFrame:
+    """Networks of each country and month ranked by score, with their test counts.
+
+    Rank 1 is the best score; groups without a score come last; ties are
+    broken by network number, then network name. The window runs over the
+    merged per-network summaries (one row per network), so a country's
+    partition holds its networks, not its tests.
+    """
+    job = Job(spark, folder)
+    merged = job.merged("country_asn")
+    scored = merged.select(*COUNTRY, "asn", "as_name", "sample_count_down", "sample_count_up",
+                           *SC.slice_metrics(merged, percentile)).withColumn("score", SC.score_column(job.baseline()))
+    order = Window.partitionBy(*COUNTRY).orderBy(F.desc_nulls_last("score"), F.asc_nulls_last("asn"),
+                                                 F.asc_nulls_last("as_name"))
+    return scored.select(*COUNTRY, F.row_number().over(order).alias("rank"), "asn", "as_name",
+                         "sample_count_down", "sample_count_up", "score")

@@ -231,3 +231,20 @@ def test_score_distribution_counts_every_scored_group(spark, small_dir):
         band = None if r["band_low"] is None else round(r["band_low"] * 5)
         key = (r["period_start"], r["granularity"], band)
         assert (r["groups"], r["tests"]) == (groups[key], tests[key]), key
+
+
+def test_network_rank_orders_each_country_by_score_then_network(spark, small_dir):
+    ranked = scores.network_rank(spark, small_dir).collect()
+    assert ranked
+    by_country = {}
+    for r in ranked:
+        by_country.setdefault((r["period_start"], r["country_code"]), []).append(r)
+    for rows in by_country.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        expected = sorted(rows, key=lambda r: (r["score"] is None, -(r["score"] or 0), r["asn"], r["as_name"]))
+        assert [(r["asn"], r["as_name"]) for r in rows] == [(r["asn"], r["as_name"]) for r in expected]
+    # The same networks and scores as the all-levels pass.
+    levels = {(r["period_start"], r["country_code"], r["asn"], r["as_name"]): r["score"]
+              for r in scores.score_all_levels(spark, small_dir).where(F.col("granularity") == "country_asn").collect()}
+    assert {(r["period_start"], r["country_code"], r["asn"], r["as_name"]): r["score"] for r in ranked} == levels
