@@ -1,4 +1,4 @@
-"""Readers for raw speed tests and the small reference tables."""
+"""Readers for raw speed tests and the small lookup tables."""
 
 from linkgauge.sources.tables import TableSource, measurement_scan, read_table
 
