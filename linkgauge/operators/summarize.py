@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkgauge import schemas as S
 from linkgauge.operators.filters import complete_rows, metric_columns
+from linkgauge.runtime import broadcast_if_small
 from linkgauge.operators.quantiles import (
     DEFAULT_ACCURACY, DEFAULT_SMALL_GROUP_ROWS, approximate_percentiles, nearest_rank_percentiles,
 )
@@ -38,8 +39,9 @@ def with_periods(df: DataFrame, periods: DataFrame, date_col: str = "date",
     period (e.g. the granularity a period was requested for). The periods
     are expanded to one row per day and broadcast, so this is an equi-join
     on the date (and keys) with no shuffle of the rows; overlapping periods
-    repeat a row once per period. The day table's size is bounded by the
-    request list, not by the data.
+    repeat a row once per period. The day table's size follows the request
+    list, not the data; it is broadcast only after its size is checked, and
+    a request list too long for that takes a shuffle join instead.
     """
     renamed = {k: f"_k{i}" for i, k in enumerate(keys)}
     days = (periods.select(*PERIOD_COLS, *[F.col(k).alias(a) for k, a in renamed.items()]).distinct()
@@ -47,7 +49,7 @@ def with_periods(df: DataFrame, periods: DataFrame, date_col: str = "date",
     on = F.col(date_col) == F.col("_day")
     for k, a in renamed.items():
         on = on & (F.col(k) == F.col(a))
-    return df.join(F.broadcast(days), on).drop("_day", *renamed.values())
+    return df.join(broadcast_if_small(days), on).drop("_day", *renamed.values())
 
 
 def summarize(measurements: DataFrame, direction: str, granularity: str, *,
