@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgauge import schemas as S
+from linkgauge.runtime import broadcast_if_small
 
 MAX_RULE_ROWS = 100_000
 
@@ -135,7 +136,7 @@ def requirement_pass(metrics: DataFrame, rules: DataFrame, entity_cols: Sequence
     """
     long = metrics_long(metrics, entity_cols, source_col)
     usable = rules.where(F.col("source_weight") > 0)
-    joined = long.join(F.broadcast(usable), ["requirement", "source"])
+    joined = long.join(broadcast_if_small(usable, MAX_RULE_ROWS), ["requirement", "source"])
     return joined.select(
         *entity_cols, "scenario", "use_case", "use_case_weight", "requirement", "requirement_weight",
         "source", "source_weight",
@@ -173,7 +174,7 @@ def use_case_scores(agreement: DataFrame, rules: DataFrame, entity_cols: Sequenc
         F.max(F.col("agreement").isNull().cast("int")).alias("_any_null"),
         F.sum(F.col("requirement_weight") * F.col("agreement")).alias("_num"),
         F.sum("requirement_weight").alias("_den"))
-    agg = agg.join(F.broadcast(req_per_uc), ["scenario", "use_case"])
+    agg = agg.join(broadcast_if_small(req_per_uc, MAX_RULE_ROWS), ["scenario", "use_case"])
     complete = (F.col("_n_seen") == F.col("_n_req")) & (F.col("_any_null") == 0)
     return agg.select(*keys, "use_case_weight",
                       F.when(complete, F.try_divide(F.col("_num"), F.col("_den"))).alias("use_case_score"))
@@ -189,7 +190,7 @@ def composite_scores(use_cases: DataFrame, rules: DataFrame, entity_cols: Sequen
         F.max(F.col("use_case_score").isNull().cast("int")).alias("_any_null"),
         F.sum(F.col("use_case_weight") * F.col("use_case_score")).alias("_num"),
         F.sum("use_case_weight").alias("_den"))
-    agg = agg.join(F.broadcast(uc_per_scenario), "scenario")
+    agg = agg.join(broadcast_if_small(uc_per_scenario, MAX_RULE_ROWS), "scenario")
     complete = (F.col("_n_seen") == F.col("_n_uc")) & (F.col("_any_null") == 0)
     return agg.select(*keys, F.when(complete, F.try_divide(F.col("_num"), F.col("_den"))).alias("score"))
 

@@ -106,6 +106,7 @@ def with_positions(df: DataFrame, keys: list[str], name: str = "position") -> Da
         F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
     local = Window.partitionBy("_part").orderBy(*keys)
+    # One offset row per partition: a broadcast bounded by the partition count.
     out = ranged.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.row_number().over(local)).cast("long"))
     return out.select(name, *[c for c in df.columns])
