@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 """Text bytes that one numpy pass works on; a longer text forms a block by itself."""
@@ -17,6 +18,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def unit_hash(*columns) -> Column:
+    """A hash of the columns as a number from 0 to below 1."""
+    return F.xxhash64(*columns).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
                 block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices of about ``block_bytes`` of text, so that

@@ -11,18 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkgauge.llm.corpus import table
+from linkgauge.llm.corpus import table, unit_hash
 from linkgauge.runtime import materialize
 
 ROWS_PER_BUCKET = 50_000
 """Rows that one task sorts by itself; ranks come from bucket counts, never from one sort of a whole source."""
 
 
-def _unit(*columns) -> F.Column:
-    """A hash of the columns as a number from 0 to below 1."""
-    return F.xxhash64(*columns).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
-
-
 def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 0, id_col: str = "doc_id",
                        stratum_col: str = "source", text_col: str = "text") -> DataFrame:
     """Place every row in a shard: ``doc_id, size, text_crc32, source, shard, slot``.
@@ -39,7 +34,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 0, id_col:
     total = rows.count()
     buckets = max(1, -(-total // ROWS_PER_BUCKET))
     rows = (rows.withColumn("stratum", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-            .withColumn("draw", _unit(F.lit(seed), "stratum", "doc_id", "text_crc32"))
+            .withColumn("draw", unit_hash(F.lit(seed), "stratum", "doc_id", "text_crc32"))
             .withColumn("part", F.floor(F.col("draw") * buckets)))
 
     by_part = Window.partitionBy("stratum").orderBy("part")
@@ -53,7 +48,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 0, id_col:
     # A phase of its own for each stratum spreads strata of a few rows over the whole range.
     placed = materialize(ranked.select(
         "doc_id", "source", "size", "text_crc32", "stratum", "draw",
-        ((F.col("rank") - 1 + _unit(F.lit(seed), "stratum")) / F.col("stratum_rows")).alias("fraction"))
+        ((F.col("rank") - 1 + unit_hash(F.lit(seed), "stratum")) / F.col("stratum_rows")).alias("fraction"))
         .withColumn("stretch", F.floor(F.col("fraction") * buckets)), "shard-fractions")
 
     counts = placed.groupBy("stretch").agg(F.count(F.lit(1)).alias("n"))

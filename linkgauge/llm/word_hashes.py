@@ -15,6 +15,11 @@ IN_WORD[ord("0"):ord("9") + 1] = IN_WORD[ord("a"):ord("z") + 1] = IN_WORD[0x80:]
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for every byte."""
+    return _BYTE_VALUES[data]
+
+
 class RangeHash:
     """Polynomial hashes (modulo 2**64) of ranges of a sequence; keeps its table of powers between calls."""
 
