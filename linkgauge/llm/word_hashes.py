@@ -12,6 +12,9 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 IN_WORD = np.zeros(256, bool)
 IN_WORD[ord("0"):ord("9") + 1] = IN_WORD[ord("a"):ord("z") + 1] = IN_WORD[0x80:] = True
 
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
+
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -53,16 +56,17 @@ class WordHash:
 
 
 class Words:
-    """The words of a block of texts: runs of letters, digits and non-ASCII characters, A-Z lowered.
+    """The words of a block of texts, A-Z lowered: runs of the bytes that ``in_word`` marks, by default
+    letters, digits and all non-ASCII characters.
 
     ``data`` and ``offsets`` are the texts' bytes and borders. ``start``,
     ``end`` and ``doc`` tell where each word lies, ``hash`` is its value.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, hasher: WordHash):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, hasher: WordHash, in_word: np.ndarray = IN_WORD):
         self.hasher = hasher
         self.data = LOWER[data]
-        inside = IN_WORD[self.data]
+        inside = in_word[self.data]
         border = np.zeros(len(data) + 1, bool)
         border[offsets] = True
         outside_before = np.concatenate(([True], ~inside[:-1])) if len(data) else np.zeros(0, bool)
