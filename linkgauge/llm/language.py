@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgauge.llm.corpus import joined_bytes, table, text_blocks
+from linkgauge.runtime import broadcast_if_small, materialize
 
 DIMENSIONS = 1 << 12
 TEXTS_PER_LANGUAGE = 2_000
@@ -102,7 +103,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     """Learn from rows with a text and a language; others are left out.
 
     Document frequencies cover all rows. Of each language at most
-    ``TEXTS_PER_LANGUAGE`` texts, drawn by a seeded hash, are clustered.
+    ``TEXTS_PER_LANGUAGE`` texts, drawn at random by a fixed seed, are clustered.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -119,8 +120,12 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
               .toPandas().set_index("slot")["n"].reindex(range(-1, DIMENSIONS), fill_value=0).to_numpy())
     weights = (np.log((1 + totals[0]) / (1 + totals[1:])) + 0.1).astype(np.float32)
 
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text"))
-    chosen = rows.withColumn("_rank", F.row_number().over(draw)).filter(F.col("_rank") <= TEXTS_PER_LANGUAGE).drop("_rank")
+    # A draw that passes about twice the wanted texts comes first, so that no task sees a whole language.
+    sizes = broadcast_if_small(materialize(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")), "language-sizes"))
+    drawn = rows.withColumn("_draw", F.rand(seed)).join(sizes, "lang").filter(
+        F.col("_draw") * F.col("_n") <= 2 * TEXTS_PER_LANGUAGE)
+    chosen = drawn.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_draw"))).filter(
+        F.col("_rank") <= TEXTS_PER_LANGUAGE).select("text", "lang")
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:
         batch = pa.RecordBatch.from_pandas(texts[["text"]], preserve_index=False)
