@@ -18,11 +18,35 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def boxed(docs: DataFrame, **columns: str | Column) -> DataFrame:
+    """Whole rows as one column ``row`` beside the named working columns.
+
+    An operator that returns rows as they came works on this form and ends with
+    ``select("row.*")``, so that its own names never clash with the table's.
+    """
+    return docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
+                       *(F.col(c).alias(name) if isinstance(c, str) else c.alias(name) for name, c in columns.items()))
+
+
 def unit_hash(*columns) -> Column:
     """A hash of the columns as a number from 0 to below 1."""
     return F.xxhash64(*columns).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
 
 
+def kth_largest(values: DataFrame, column: str, k: int, collect_rows: int = 10_000) -> float:
+    """The k-th largest value (from 1), by counting ever finer bins until one is small enough to look at."""
+    while True:
+        low, high, n = values.agg(F.min(column), F.max(column), F.count(column)).first()
+        if n <= collect_rows or low == high:
+            return low if low == high else sorted((r[0] for r in values.select(column).collect()), reverse=True)[k - 1]
+        bin_ = F.least(F.floor((F.lit(high) - F.col(column)) / F.lit((high - low) / 1024)), F.lit(1023))
+        for number, size in values.groupBy(bin_.alias("bin")).count().orderBy("bin").collect():
+            if k <= size:
+                values = values.filter(bin_ == number)
+                break
+            k -= size
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
                 block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices of about ``block_bytes`` of text, so that

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.llm.corpus import joined_bytes, table, text_blocks
+from linkgauge.llm.corpus import boxed, joined_bytes, table, text_blocks
 from linkgauge.llm.word_hashes import WordHash, Words
 from linkgauge.runtime import materialize
 
@@ -144,8 +144,8 @@ def is_contaminated(n_hit, n_words) -> F.Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, with their columns as they are, that are not contaminated."""
-    marked = benchmark_matches(docs, benchmark, docs.columns, text_col)
-    return marked.filter(~is_contaminated(F.col("found.n_hit"), F.col("found.n_words"))).select(*docs.columns)
+    marked = benchmark_matches(boxed(docs, text=text_col), benchmark, ["row"])
+    return marked.filter(~is_contaminated(F.col("found.n_hit"), F.col("found.n_words"))).select("row.*")
 
 
 def cut_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
@@ -163,8 +163,8 @@ def cut_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -
             return b"".join([*parts, data[at:]]).decode()
         return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    marked = benchmark_matches(docs, benchmark, docs.columns, text_col)
-    return marked.withColumn(text_col, without(F.col(text_col), F.col("found.spans"))).select(*docs.columns)
+    marked = benchmark_matches(boxed(docs, text=text_col), benchmark, ["row", "text"])
+    return marked.select(F.col("row").withField(text_col, without("text", "found.spans")).alias("row")).select("row.*")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

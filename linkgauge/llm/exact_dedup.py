@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgauge.llm.corpus import table
+from linkgauge.llm.corpus import boxed, table
 from linkgauge.runtime import materialize, scratch_path, shuffle_partitions
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -85,12 +85,12 @@ def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 
     Follows the decisions of ``dedup_decisions``; of repeated rows one stays.
     """
-    kept = (dedup_decisions(docs, index, id_col, text_col).filter("kept")
-            .select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_digest")))
-    marked = docs.withColumn("_digest", text_digest(F.col(text_col)))
-    matched = marked.join(kept, F.col("_digest").eqNullSafe(F.col("_keep_digest"))
-                          & F.col(id_col).eqNullSafe(F.col("_keep_id")), "left_semi")
-    return matched.dropDuplicates(["_digest", id_col]).drop("_digest")
+    kept = dedup_decisions(docs, index, id_col, text_col).filter("kept").select(
+        F.col("doc_id").alias("keep_id"), F.col("text_sha256").alias("keep_digest"))
+    rows = boxed(docs, id=id_col, digest=text_digest(F.col(text_col)))
+    matched = rows.join(kept, F.col("digest").eqNullSafe(F.col("keep_digest"))
+                        & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
+    return matched.dropDuplicates(["digest", "id"]).select("row.*")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.llm.corpus import joined_bytes, table, text_blocks, unit_hash
+from linkgauge.llm.corpus import boxed, joined_bytes, kth_largest, table, text_blocks, unit_hash
 from linkgauge.llm.word_hashes import IN_WORD, LOWER, WordHash, byte_values
 from linkgauge.runtime import materialize
 
-SLOT_BITS = 16
+SLOT_BITS = 12
 LABELLED_ROWS = 50_000
 """Labelled documents that the model of good texts is fitted on at most, drawn by a seeded hash."""
 
-PRIOR_TOKENS = 8
+PRIOR_TOKENS = 1
 """N-grams a slot, spread like the raw corpus, that the model of good texts starts from."""
 
 _REPEATED = 1
@@ -135,20 +135,6 @@ def log_importance(docs: DataFrame, weights: np.ndarray, keep: list[str], text_c
     return docs.select(*dict.fromkeys([*keep, text_col])).mapInArrow(score, schema)
 
 
-def kth_largest(values: DataFrame, column: str, k: int, collect_rows: int = 10_000) -> float:
-    """The k-th largest value (from 1), by counting ever finer bins until one is small enough to look at."""
-    while True:
-        low, high, n = values.agg(F.min(column), F.max(column), F.count(column)).first()
-        if n <= collect_rows or low == high:
-            return low if low == high else sorted((r[0] for r in values.select(column).collect()), reverse=True)[k - 1]
-        bin_ = F.least(F.floor((F.lit(high) - F.col(column)) / F.lit((high - low) / 1024)), F.lit(1023))
-        for number, size in values.groupBy(bin_.alias("bin")).count().orderBy("bin").collect():
-            if k <= size:
-                values = values.filter(bin_ == number)
-                break
-            k -= size
-
-
 def _noisy(scored: DataFrame, id_col: str, seed: int) -> DataFrame:
     """Adds ``draw``: log importance plus Gumbel noise that follows from the id."""
     noise = -F.log(-F.log(unit_hash(F.lit(seed), F.lit("noise"), id_col) + F.lit(2.0 ** -53)))
@@ -176,7 +162,8 @@ def resample(docs: DataFrame, labels: DataFrame, keep: list[str], id_col: str =
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the resampling keeps, with their columns as they are."""
-    return resample(docs, labels, docs.columns).filter("kept").select(*docs.columns)
+    rows = boxed(docs, doc_id="doc_id", text="text")
+    return resample(rows, labels, ["row", "doc_id"]).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

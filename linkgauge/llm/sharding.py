@@ -22,8 +22,9 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 0, id_col:
                        stratum_col: str = "source", text_col: str = "text") -> DataFrame:
     """Place every row in a shard: ``doc_id, size, text_crc32, source, shard, slot``.
 
-    Row counts of two shards differ by one at most, and so do, up to rounding
-    at the two cuts, their counts of each stratum. ``size`` is the text's UTF-8
+    Row counts of two shards differ by one at most. Each stratum is spread evenly
+    over the sorted rows; as all of them round at a cut, the counts of a large
+    stratum may differ by a few rows. ``size`` is the text's UTF-8
     bytes plus one. Null strata form a stratum, null texts count as empty,
     repeated rows are placed one by one, and an empty table gives no rows.
     """
@@ -65,7 +66,7 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str, id_col: str =
     """Write the rows of ``docs`` (unique ids) as Parquet under ``path``, a folder ``shard=N`` for
     each shard. Files of a shard, in name order, hold its rows in slot order."""
     slots = placement.select(F.col("doc_id").alias("_id"), "shard", "slot")
-    rows = docs.drop("shard", "slot").join(slots, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
+    rows = docs.drop("shard", "slot", "_id").join(slots, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
     (rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
 
