@@ -107,19 +107,23 @@ def fetch_worklist(remote: DataFrame, local: DataFrame, force: bool) -> DataFram
         F.col("state").alias("reason"))
 
 
-def publish_manifest(remote: DataFrame, local: DataFrame, force: bool, url_base: str) -> DataFrame:
-    """The manifest after publishing local-only files (and mismatches when forced).
+def publish_worklist(remote: DataFrame, local: DataFrame, force: bool, url_base: str) -> DataFrame:
+    """Files to publish: local-only ones (and mismatches when forced).
 
-    Published paths get the local hash and an address under ``url_base``
-    built from the hash prefix and the path below ``cache/v1``.
+    They get the local hash and an address under ``url_base`` built from the
+    hash prefix and the path below ``cache/v1``.
     """
     inventory = file_inventory(local)
     diff = manifest_diff(remote, inventory)
     wanted = ["only_local"] + (["sha256_mismatch"] if force else [])
-    published = diff.where(F.col("state").isin(*wanted)).select(
+    return diff.where(F.col("state").isin(*wanted)).select(
         "path", F.col("local_sha256").alias("sha256"),
         F.concat(F.lit(url_base.rstrip("/") + "/"), F.substring("local_sha256", 1, 8), F.lit("/"),
                  F.regexp_replace("path", r"^cache/v1/", "")).alias("url"))
+
+
+def publish_manifest(remote: DataFrame, published: DataFrame) -> DataFrame:
+    """The manifest with the published files' entries added or replaced."""
     kept = remote.select("path", "sha256", "url").join(published.select("path"), "path", "left_anti")
     return kept.unionByName(published).select("path", F.lit(MANIFEST_VERSION).cast("int").alias("v"), "sha256", "url")
 

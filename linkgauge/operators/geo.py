@@ -139,7 +139,7 @@ def city_drilldown(merged_city: DataFrame, country: str, region_code: str | None
     """
     rows = merged_city.where(F.col("country_code") == F.lit(country))
     bare = bare_region_code(F.col("subdivision1_iso_code"))
-    if region_code:
+    if region_code is not None:
         rows = rows.where(bare == F.lit(region_code.rsplit("-", 1)[-1]))
     label = F.when(bare == "", F.col("city")).otherwise(F.concat(F.col("city"), F.lit(" ("), bare, F.lit(")")))
     from linkgauge.operators.scoring import slice_metrics
@@ -176,25 +176,27 @@ def boundary_match(features: DataFrame, regions: DataFrame, country_codes: DataF
     ``features`` comes from :func:`boundary_feature_rows`; ``regions`` has
     ``country_code, subdivision1_iso_code, subdivision_code,
     subdivision1_name`` and any payload columns. A feature matches by its
-    ISO code (``CC-XX``), else its region code against the bare region code,
-    else its trimmed lower-case name against the region's (the greatest code
-    wins among regions sharing a name). Three equi-joins replace one OR join,
+    ISO code (``CC-XX``), else its region code (``CC-XX`` or ``XX``) against
+    the region's, else its trimmed lower-case name. Among regions that share
+    a key, the one with the most download tests (if ``regions`` counts
+    them) wins, then the greatest row. Three equi-joins replace one OR join,
     which would multiply rows; unmatched outlines stay with null payload.
     """
     a3 = broadcast_if_small(country_codes.select(F.col("alpha_2").alias("country_code"), "alpha_3"))
     reg = regions.join(a3, F.upper(regions["country_code"]) == a3["country_code"]).drop(a3["country_code"])
     payload = [c for c in regions.columns]
-    packed = F.struct(*[F.col(c) for c in payload]).alias("_region")
+    tests = F.col("sample_count_down") if "sample_count_down" in payload else F.lit(0)
+    reg = reg.withColumn("_region", F.struct(*payload)).withColumn("_rank", F.struct(tests, "_region"))
 
-    by_iso = reg.select("alpha_3", F.col("subdivision_code").alias("_k"), packed)
-    by_iso = by_iso.groupBy("alpha_3", "_k").agg(F.max("_region").alias("_m_iso"))
-    by_code = reg.select("alpha_3", bare_region_code(F.col("subdivision1_iso_code")).alias("_k"), packed)
-    by_code = by_code.groupBy("alpha_3", "_k").agg(F.max("_region").alias("_m_code"))
-    by_name = reg.select("alpha_3", F.lower(F.trim("subdivision1_name")).alias("_k"), packed)
-    by_name = by_name.groupBy("alpha_3", "_k").agg(F.max_by("_region", "_region.subdivision_code").alias("_m_name"))
+    by_iso = reg.select("alpha_3", F.col("subdivision_code").alias("_k"), "_region", "_rank")
+    by_iso = by_iso.groupBy("alpha_3", "_k").agg(F.max_by("_region", "_rank").alias("_m_iso"))
+    by_code = reg.select("alpha_3", bare_region_code(F.col("subdivision1_iso_code")).alias("_k"), "_region", "_rank")
+    by_code = by_code.groupBy("alpha_3", "_k").agg(F.max_by("_region", "_rank").alias("_m_code"))
+    by_name = reg.select("alpha_3", F.lower(F.trim("subdivision1_name")).alias("_k"), "_region", "_rank")
+    by_name = by_name.groupBy("alpha_3", "_k").agg(F.max_by("_region", "_rank").alias("_m_name"))
 
     present = lambda c: F.when(c.isNotNull() & (c != ""), c)
-    f = features.select("*", present(F.col("iso_3166_2")).alias("_ki"), present(F.col("region_cod")).alias("_kc"),
+    f = features.select("*", present(F.col("iso_3166_2")).alias("_ki"), bare_region_code(present(F.col("region_cod"))).alias("_kc"),
                         F.lower(F.trim("feature_name")).alias("_kn"))
     f = (f.join(by_iso.withColumnRenamed("_k", "_ki"), ["alpha_3", "_ki"], "left")
          .join(by_code.withColumnRenamed("_k", "_kc"), ["alpha_3", "_kc"], "left")

@@ -86,12 +86,6 @@ def rule_table(rule_configs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rules, errors
 
 
-def unknown_requirement_scenarios(rules: DataFrame) -> DataFrame:
-    """Scenarios naming a requirement the scorer does not know."""
-    return (rules.where(~F.col("requirement").isin(*S.REQUIREMENTS))
-            .select("scenario").distinct().withColumn("error", F.lit("unknown requirement")))
-
-
 def check_requirements(rules: DataFrame) -> None:
     """Raise when any rule names an unknown requirement."""
     bad = rules.where(~F.col("requirement").isin(*S.REQUIREMENTS)).select("requirement").distinct().limit(5).collect()
@@ -134,6 +128,7 @@ def requirement_pass(metrics: DataFrame, rules: DataFrame, entity_cols: Sequence
 
     An unknown requirement in the rules is an error.
     """
+    check_requirements(rules)
     long = metrics_long(metrics, entity_cols, source_col)
     usable = rules.where(F.col("source_weight") > 0)
     joined = long.join(broadcast_if_small(usable, MAX_RULE_ROWS), ["requirement", "source"])

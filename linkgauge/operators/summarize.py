@@ -8,7 +8,6 @@ percentiles of each metric.
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -78,13 +77,6 @@ def summarize(measurements: DataFrame, direction: str, granularity: str, *,
     return approximate_percentiles(rows, group_cols, metrics, accuracy=accuracy or 10_000)
 
 
-def summarize_month(measurements: DataFrame, direction: str, granularity: str,
-                    start: dt.date, end: dt.date) -> DataFrame:
-    """Summary of one half-open period; rows outside it are pruned at the scan."""
-    from linkgauge.operators.filters import period_filter
-    return summarize(period_filter(measurements, start, end), direction, granularity)
-
-
 def merge_directions(down: DataFrame, up: DataFrame, keys: Sequence[str],
                      period_cols: Sequence[str] = tuple(PERIOD_COLS)) -> DataFrame:
     """Inner-join a download and an upload summary on period and keys.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,16 +60,25 @@ def cache_pull_plan(spark: SparkSession, folder: str) -> DataFrame:
     return A.fetch_worklist(remote, local, False).unionByName(A.fetch_worklist(remote, local, True))
 
 
-def cache_publish(spark: SparkSession, folder: str, force: bool = False, url_base: str = DEFAULT_URL_BASE) -> DataFrame:
+def cache_publish(spark: SparkSession, folder: str, force: bool = False, url_base: str = DEFAULT_URL_BASE,
+                  upload: Callable[[str, str], None] | None = None) -> DataFrame:
     """The manifest after publishing local-only files.
 
-    The new manifest is computed in full and written in one step (to the
-    shared scratch folder) only once the worklist is complete; it is returned
-    as read back.
+    ``upload(path, url)`` is called on the executors for every file to
+    publish; it should replace a file that is there already, as a lost task runs
+    again. The new manifest is written (to the shared scratch folder) only if
+    every upload succeeded, and returned as read back. Without ``upload`` the
+    files are taken to be in place.
     """
     job = Job(spark, folder)
-    manifest = A.publish_manifest(job.table("manifest_files"), job.table("local_files"), force, url_base)
-    return materialize(manifest, "manifest")
+    remote = job.table("manifest_files")
+    published = materialize(A.publish_worklist(remote, job.table("local_files"), force, url_base), "publish-worklist")
+    if upload is not None:
+        def send(rows):
+            for row in rows:
+                upload(row["path"], row["url"])
+        published.foreachPartition(send)
+    return materialize(A.publish_manifest(remote, published), "manifest")
 
 
 def cache_usage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +102,7 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
         A.arrival_lag_profile(job.src.raw_tests("upload"), "upload"))
 
 
-def percentile_drift(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 10, 1),
+def percentile_drift(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc),
                      tolerance: float = 0.03) -> DataFrame:
     """Change of each country percentile between a build without late rows and a full build."""
     job = Job(spark, folder)

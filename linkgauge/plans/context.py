@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkgauge import schemas as S
+from linkgauge.operators.filters import period_filter
 from linkgauge.operators.scoring import RuleSet, rule_table
 from linkgauge.operators.summarize import merge_directions, summarize
+from linkgauge.runtime import materialize
 from linkgauge.sources.tables import TableSource
 
 BASELINE_SCENARIO = "baseline"
@@ -38,12 +39,28 @@ class Job:
             self._summaries[key] = summarize(self.src.measurements(direction), direction, granularity, exact=exact)
         return self._summaries[key]
 
+    def months(self, direction: str, granularity: str, start: dt.date, end: dt.date) -> DataFrame:
+        """The summary of the calendar months from ``start`` to before ``end`` (firsts of a month).
+
+        Only their tests are read, and the result is stored, so that a job
+        with several uses of it aggregates the tests once.
+        """
+        key = (direction, granularity, start, end)
+        if key not in self._summaries:
+            rows = period_filter(self.src.measurements(direction), start, end)
+            self._summaries[key] = materialize(summarize(rows, direction, granularity), "month-summary")
+        return self._summaries[key]
+
     def month(self, direction: str, granularity: str, start: dt.date) -> DataFrame:
         """One calendar month of a summary, without period columns."""
         keys = S.GRANULARITY_KEYS[granularity]
-        df = self.summary(direction, granularity)
-        return df.where(F.col("period_start") == F.lit(start)).drop("period_start", "period_end").select(
-            *keys, *[c for c in df.columns if c not in keys and c not in ("period_start", "period_end")])
+        df = self.months(direction, granularity, start, next_month(start)).drop("period_start", "period_end")
+        return df.select(*keys, *[c for c in df.columns if c not in keys])
+
+    def merged_month(self, granularity: str, start: dt.date) -> DataFrame:
+        """Download and upload summaries of one calendar month joined on their keys."""
+        down, up = (self.months(d, granularity, start, next_month(start)) for d in ("download", "upload"))
+        return merge_directions(down, up, S.GRANULARITY_KEYS[granularity])
 
     def merged(self, granularity: str) -> DataFrame:
         """Download and upload summaries joined on month and keys."""

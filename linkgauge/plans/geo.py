@@ -63,7 +63,7 @@ def subdivision_rollup_unpaired(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _month_cities(job: Job, start: dt.date) -> DataFrame:
-    return job.merged("city").where(F.col("period_start") == F.lit(start)).drop(*PERIOD)
+    return job.merged_month("city", start).drop(*PERIOD)
 
 
 def city_geocode(spark: SparkSession, folder: str, start: dt.date = REPORT_MONTH) -> DataFrame:
@@ -85,9 +85,9 @@ def city_drilldown_top_region(spark: SparkSession, folder: str, country: str = "
     job = Job(spark, folder)
     cities = _month_cities(job, start)
     top = (cities.where(F.col("country_code") == F.lit(country))
-           .groupBy("subdivision1_iso_code").agg(F.sum("sample_count_down").alias("n"))
-           .orderBy(F.desc("n"), "subdivision1_iso_code").limit(1).collect())
-    return G.city_drilldown(cities, country, top[0]["subdivision1_iso_code"] if top else "")
+           .groupBy(G.bare_region_code(F.col("subdivision1_iso_code")).alias("code"))
+           .agg(F.sum("sample_count_down").alias("n")).orderBy(F.desc("n"), "code").limit(1).collect())
+    return G.city_drilldown(cities, country, top[0]["code"] if top else None)
 
 
 def entity_directory(spark: SparkSession, folder: str, start: dt.date = REPORT_MONTH) -> DataFrame:
@@ -126,7 +126,7 @@ def boundary_match(spark: SparkSession, folder: str, start: dt.date = REPORT_MON
     Unmatched outlines stay, with null region fields and score.
     """
     job = Job(spark, folder)
-    rolled = G.subdivision_rollup(job.merged("city")).where(F.col("period_start") == F.lit(start))
+    rolled = G.subdivision_rollup(job.merged_month("city", start))
     score = SC.score_column(job.baseline(), {r: f"{p}_p95" for r, p in S.REQUIREMENT_PREFIX.items()})
     regions = rolled.select("country_code", "subdivision1_iso_code", "subdivision_code", "subdivision1_name",
                             "city_count", "sample_count_down", "sample_count_up", score.alias("score"))

@@ -154,6 +154,11 @@ def rule_table(spark: SparkSession, folder: str) -> DataFrame:
     return Job(spark, folder).rules()
 
 
+def rule_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenarios whose stored rule set cannot be used, with the reason; they have no rows in the rule table."""
+    return Job(spark, folder).rule_errors()
+
+
 def source_weight_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Requirements whose source weights miss a total of 1 by more than 0.01."""
     rules = Job(spark, folder).rules()

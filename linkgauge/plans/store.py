@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge import schemas as S
-from linkgauge.operators.filters import dimension_filter
+from linkgauge.operators.filters import dimension_filter, period_filter
 from linkgauge.operators.summarize import summarize_granularities
 from linkgauge.plans.context import Job, next_month
-from linkgauge.runtime import scratch_path
+from linkgauge.runtime import materialize, scratch_path
 from linkgauge.sources.store import CELL_COLS, SummaryStore, fingerprint, to_store_rows
 
 PERIOD = ["period_start", "period_end"]
 REPORT_MONTH = dt.date(2025, 3, 1)
+LATE_FROM = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+BATCH_CELLS = 200
+"""Cells that are built and recorded together; what a stopped build may have to repeat."""
+
+LOG = logging.getLogger(__name__)
 
 
 def validate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split build requests into valid distinct ones and rejected ones with a reason."""
+    """Split build requests into distinct valid cells (both directions unless one is named) and rejected
+    requests with a reason."""
     reason = (F.when(F.col("period_start").isNull() | F.col("period_end").isNull(), F.lit("missing period bound"))
               .when(F.col("period_start") >= F.col("period_end"), F.lit("empty or reversed period"))
               .when(~F.col("granularity").isin(*S.GRANULARITIES), F.lit("unknown granularity")))
+    if "direction" not in requests.columns:
+        both = F.explode(F.array(*map(F.lit, S.DIRECTIONS))).alias("direction")
+        valid = requests.where(reason.isNull()).select(*PERIOD, "granularity", both).distinct()
+    else:
+        valid = requests.where(reason.isNull()).select(*PERIOD, "granularity", "direction").distinct()
     tagged = requests.select(*PERIOD, "granularity", reason.alias("reason"))
-    valid = tagged.where(F.col("reason").isNull()).select(*PERIOD, "granularity").distinct()
     return valid, tagged.where(F.col("reason").isNotNull())
 
 
@@ -37,53 +49,61 @@ def month_requests(spark: SparkSession, year: int, granularities=S.GRANULARITIES
 
 
 def build_cells(job: Job, store: SummaryStore, requests: DataFrame, *, force: bool = False,
-                measurements=None) -> DataFrame:
-    """Build the download and upload cells of every valid request into ``store``.
-
-    Cells already recorded in the ledger with the same build fingerprint are
-    skipped unless ``force``. Each direction is built by one multi-granularity
-    job restricted to the requested cells. Returns the ledger rows appended.
+                batch_cells: int = BATCH_CELLS) -> DataFrame:
+    """Build the cells of every valid request into ``store``; returns the ledger rows appended.
+
+    A request covers both directions unless it names one in a column
+    ``direction``. Invalid requests are logged and skipped, and so, unless
+    ``force``, are cells that the ledger records with the current definition.
+    Cells are committed batch by batch in period order, so a build that was
+    stopped goes on with the first unfinished batch.
     """
-    spark = job.spark
-    valid, _ = validate_requests(requests)
-    wanted = [(r["granularity"], d, r["period_start"], r["period_end"])
-              for r in valid.orderBy(*PERIOD, "granularity").collect() for d in S.DIRECTIONS]
+    valid, rejected = validate_requests(requests)
+    for r in rejected.limit(20).collect():
+        LOG.warning("request rejected (%s): %s to %s, %s", r["reason"], r["period_start"], r["period_end"], r["granularity"])
+    wanted = valid.select(*CELL_COLS)
     if not force:
-        done = {(r["granularity"], r["direction"], r["period_start"], r["period_end"])
-                for r in store.recorded_cells().collect()
-                if r["fingerprint"] == fingerprint(r["direction"], r["granularity"])}
-        wanted = [c for c in wanted if c not in done]
-    if not wanted:
-        return store.ledger().limit(0)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        definitions = job.spark.createDataFrame(
+            [(g, d, fingerprint(d, g)) for g in S.GRANULARITIES for d in S.DIRECTIONS],
+            "granularity string, direction string, fingerprint string")
+        current = store.recorded_cells().join(F.broadcast(definitions), ["granularity", "direction", "fingerprint"])
+        wanted = wanted.join(current.select(*CELL_COLS), CELL_COLS, "left_anti")
+    cells = [tuple(r) for r in wanted.orderBy(*PERIOD, "granularity", "direction").collect()]
+    ledger = store.ledger().limit(0)
+    for at in range(0, len(cells), batch_cells):
+        ledger = ledger.unionByName(_build_batch(job, store, cells[at:at + batch_cells]))
+    return ledger
+
+
+def _build_batch(job: Job, store: SummaryStore, cells: list[tuple]) -> DataFrame:
+    """Build cells (``CELL_COLS``) with one scan for each direction, reading only the dates they span."""
+    started = dt.datetime.now(dt.timezone.utc)
     parts = []
-    for direction in S.DIRECTIONS:
-        cells = [c for c in wanted if c[1] == direction]
-        if not cells:
-            continue
-        cell_df = spark.createDataFrame([(c[2], c[3], c[0]) for c in cells],
-                                        "period_start date, period_end date, granularity string")
-        source = measurements(direction) if measurements else job.src.measurements(direction)
-        summary = summarize_granularities(source, direction, sorted({c[0] for c in cells}),
-                                          periods=cell_df, cells=cell_df)
+    for direction in sorted({c[1] for c in cells}):
+        own = [c for c in cells if c[1] == direction]
+        requested = job.spark.createDataFrame([(c[2], c[3], c[0]) for c in own],
+                                              "period_start date, period_end date, granularity string")
+        tests = period_filter(job.src.measurements(direction), min(c[2] for c in own), max(c[3] for c in own))
+        summary = summarize_granularities(tests, direction, sorted({c[0] for c in own}), periods=requested, cells=requested)
         parts.append(to_store_rows(summary, direction).withColumn("direction", F.lit(direction)))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return store.write_cells(rows, wanted, started)
+    return store.write_cells(reduce(DataFrame.unionByName, parts), cells, started)
 
 
-def new_store(spark: SparkSession, label: str) -> SummaryStore:
-    return SummaryStore(spark, scratch_path(spark, label))
+def open_store(spark: SparkSession, path: str | None = None) -> SummaryStore:
+    """The store at ``path``, a folder shared by all executors, or a new one in scratch space."""
+    return SummaryStore(spark, path or scratch_path(spark, "summary-store"))
 
 
-def summary_backfill(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
+def summary_backfill(spark: SparkSession, folder: str, force: bool = False, store_path: str | None = None) -> DataFrame:
     """Build every valid requested (period, granularity) cell of both directions.
 
     Requests come from the backfill matrix; invalid ones (empty or reversed
-    periods, unknown granularities) are rejected, repeats count once, and each
-    period is summarised over its own dates. Returns the stored table.
+    periods, unknown granularities) are reported, repeats count once, and each
+    period is summarised over its own dates. With ``store_path``, a rerun builds
+    only what that store lacks. Returns the stored table.
     """
     job = Job(spark, folder)
-    store = new_store(spark, "summary-store")
+    store = open_store(spark, store_path)
     build_cells(job, store, job.table("backfill_matrix"), force=force)
     return store.table()
 
@@ -93,37 +113,42 @@ def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
     return validate_requests(Job(spark, folder).table("backfill_matrix"))[1]
 
 
-def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger of a build of every 2025 month, granularity and direction."""
+def run_ledger(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Ledger after a build of every 2025 month, granularity and direction; each rerun appends to it."""
     job = Job(spark, folder)
-    store = new_store(spark, "summary-store")
-    build_cells(job, store, month_requests(spark, 2025))
+    store = open_store(spark, store_path)
+    build_cells(job, store, month_requests(spark, 2025), force=True)
     return store.ledger()
 
 
-def summary_write(spark: SparkSession, folder: str) -> DataFrame:
+def summary_write(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Store 2025 monthly country summaries as replaceable cells and read them back."""
     job = Job(spark, folder)
-    store = new_store(spark, "summary-store")
-    build_cells(job, store, month_requests(spark, 2025, ["country"]))
+    store = open_store(spark, store_path)
+    build_cells(job, store, month_requests(spark, 2025, ["country"]), force=True)
     pct = S.percentile_columns()
     return store.table().where(F.col("granularity") == "country").select(
         *PERIOD, "granularity", "direction", "country_code", "sample_count", *pct)
 
 
-def _store_with(job: Job, granularities, start: dt.date) -> SummaryStore:
-    store = new_store(job.spark, "summary-store")
+def _store_with(job: Job, granularity: str, start: dt.date) -> SummaryStore:
+    """A stand-in store that holds the requested month if the raw tables have tests in it."""
+    store, end = open_store(job.spark), next_month(start)
+    held = [d for d in S.DIRECTIONS if not period_filter(job.src.raw_tests(d), start, end).select("date").isEmpty()]
     build_cells(job, store, job.spark.createDataFrame(
-        [(start, next_month(start), g) for g in granularities],
-        "period_start date, period_end date, granularity string"))
+        [(start, end, granularity, d) for d in held],
+        "period_start date, period_end date, granularity string, direction string"))
     return store
 
 
 def summary_read(spark: SparkSession, folder: str, direction: str = "download", granularity: str = "city",
-                 start: dt.date = REPORT_MONTH) -> DataFrame:
-    """One stored cell's rows: the granularity's keys, sample_count and the direction's percentiles."""
-    job = Job(spark, folder)
-    store = _store_with(job, [granularity], start)
+                 start: dt.date = REPORT_MONTH, store_path: str | None = None) -> DataFrame:
+    """One stored cell's rows: the granularity's keys, sample_count and the direction's percentiles.
+
+    Reads the store at ``store_path``, or one built for this call from the raw
+    tables. A month that is not stored is an error.
+    """
+    store = open_store(spark, store_path) if store_path else _store_with(Job(spark, folder), granularity, start)
     return read_summary(store, direction, granularity, start, next_month(start))
 
 
@@ -134,10 +159,10 @@ def read_summary(store: SummaryStore, direction: str, granularity: str, start: d
 
 
 def summary_pair_read(spark: SparkSession, folder: str, granularity: str = "country_asn",
-                      start: dt.date = REPORT_MONTH, country_code: str = "US") -> DataFrame:
+                      start: dt.date = REPORT_MONTH, country_code: str = "US",
+                      store_path: str | None = None) -> DataFrame:
     """Download and upload rows of one stored period and granularity under the same filters."""
-    job = Job(spark, folder)
-    store = _store_with(job, [granularity], start)
+    store = open_store(spark, store_path) if store_path else _store_with(Job(spark, folder), granularity, start)
     keys = list(S.GRANULARITY_KEYS[granularity])
     parts = []
     for direction in S.DIRECTIONS:
@@ -147,18 +172,19 @@ def summary_pair_read(spark: SparkSession, folder: str, granularity: str = "coun
     return parts[0].unionByName(parts[1])
 
 
-def summary_rebuild_late(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
-    """Monthly cells made stale by tests ingested at or after ``cutoff`` for earlier dates.
+def summary_rebuild_late(spark: SparkSession, folder: str, cutoff: dt.datetime = LATE_FROM,
+                         store_path: str | None = None) -> DataFrame:
+    """Monthly cells made stale by tests ingested at or after ``cutoff`` (with a time zone) for earlier dates.
 
     Lists each stale (month, granularity, direction) with its late-row count,
-    then rebuilds those cells from all raw rows into the store (recorded in
-    the ledger).
+    then rebuilds exactly those cells from all raw rows, replacing them in the
+    store (recorded in the ledger).
     """
     job = Job(spark, folder)
     parts = []
     for direction in S.DIRECTIONS:
         raw = job.src.raw_tests(direction)
-        late = raw.where((F.col("ingest_time") >= F.lit(cutoff)) & (F.col("date") < F.lit(cutoff.date())))
+        late = raw.where((F.col("ingest_time") >= F.lit(cutoff)) & (F.col("date") < F.lit(cutoff.astimezone(dt.timezone.utc).date())))
         start = F.trunc("date", "month")
         parts.append(late.groupBy(start.alias("period_start")).agg(F.count(F.lit(1)).alias("late_rows"))
                      .select("period_start", F.add_months("period_start", 1).alias("period_end"),
@@ -166,7 +192,6 @@ def summary_rebuild_late(spark: SparkSession, folder: str, cutoff: dt.datetime =
     stale = parts[0].unionByName(parts[1])
     listed = stale.withColumn("granularity", F.explode(F.array(*[F.lit(g) for g in S.GRANULARITIES])))
     listed = listed.select(*PERIOD, "granularity", "direction", F.col("late_rows").cast("long"))
-    store = new_store(spark, "summary-store")
-    requests = listed.select(*PERIOD, "granularity").distinct()
-    build_cells(job, store, requests, force=True)
+    listed = materialize(listed, "stale-cells")
+    build_cells(job, open_store(spark, store_path), listed, force=True)
     return listed

@@ -16,6 +16,7 @@ from linkgauge.operators.filters import (
 )
 from linkgauge.operators.reshape import entity_profile, percentile_slice, percentile_table, polarity_long
 from linkgauge.plans.context import Job, next_month
+from linkgauge.runtime import materialize
 from linkgauge.sources.tables import TableSource, flatten_tests
 
 REPORT_MONTH = dt.date(2025, 3, 1)
@@ -100,7 +101,8 @@ def summary_sorted(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_positions(df: DataFrame, keys: list[str], name: str = "position") -> DataFrame:
     """Add a 1-based global position in ascending ``keys`` order (keys unique)."""
-    ranged = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    # Range borders are sampled anew in every run, so counts and rows must come from one stored run.
+    ranged = materialize(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), "ranged-rows")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select("_part", F.coalesce(
         F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
@@ -196,10 +198,14 @@ def lookup_country_months(job: Job, requests: DataFrame, percentile: int = 95) -
     """Resolve ``(code, period_start, period_end?)`` requests against country summaries."""
     req = requests.select(F.upper("code").alias("country_code"), "period_start",
                           F.coalesce("period_end", F.add_months("period_start", 1)).alias("period_end"))
-    down = job.summary("download", "country").select(
+    first, last = req.agg(F.trunc(F.min("period_start"), "month"),
+                          F.add_months(F.trunc(F.max("period_end"), "month"), 1)).first()
+    if first is None:
+        first, last = REPORT_MONTH, next_month(REPORT_MONTH)
+    down = job.months("download", "country", first, last).select(
         *PERIOD, "country_code", *[F.col(f"{p}_p{percentile}") for p in ("download", "latency", "loss")],
         F.lit(True).alias("_d"))
-    up = job.summary("upload", "country").select(*PERIOD, "country_code", f"upload_p{percentile}",
+    up = job.months("upload", "country", first, last).select(*PERIOD, "country_code", f"upload_p{percentile}",
                                                  F.lit(True).alias("_u"))
     joined = req.join(down, [*PERIOD, "country_code"], "left").join(up, [*PERIOD, "country_code"], "left")
     found = F.col("_d").isNotNull() & F.col("_u").isNotNull()

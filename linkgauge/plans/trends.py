@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from linkgauge import schemas as S
 from linkgauge.operators import geo as G
 from linkgauge.operators import scoring as SC
+from linkgauge.operators.filters import complete_rows
+from linkgauge.operators.summarize import with_calendar_month
 from linkgauge.plans.context import Job
+from linkgauge.runtime import materialize
 
 PERIOD = ["period_start", "period_end"]
 P95 = {r: f"{p}_p95" for r, p in S.REQUIREMENT_PREFIX.items()}
@@ -58,7 +61,8 @@ def latest_periods(spark: SparkSession, folder: str, count: int = 3) -> DataFram
 
     A top-k over the distinct months (a small table), newest first.
     """
-    months = Job(spark, folder).summary("download", "city").select(*PERIOD).distinct()
+    rows = complete_rows(Job(spark, folder).src.measurements("download"), "city", "download")
+    months = with_calendar_month(rows).select(*PERIOD).distinct()
     top = months.orderBy(F.desc("period_start"), F.desc("period_end")).limit(count)
     label = F.concat(F.date_format("period_start", "MMM yyyy"), F.lit(" - "), F.date_format("period_end", "MMM yyyy"))
     ranked = top.withColumn("rank", F.row_number().over(
@@ -81,7 +85,9 @@ def trend_compare(spark: SparkSession, folder: str, primary: str = "US", seconda
     is empty.
     """
     series = country_trend(spark, folder)
-    a = series.where(F.col("country_code") == F.lit(primary)).select(*PERIOD, F.col("score").alias("primary_score"))
-    b = series.where(F.col("country_code") == F.lit(secondary)).select(*PERIOD, F.col("score").alias("secondary_score"))
-    joined = a.join(b, PERIOD, "full_outer").select(*PERIOD, "primary_score", "secondary_score")
-    return joined if a.limit(1).count() > 0 else joined.limit(0)
+    first, second = (F.col("country_code") == F.lit(c) for c in (primary, secondary))
+    lined_up = materialize(series.where(first | second).groupBy(*PERIOD).agg(
+        F.max(F.when(first, F.col("score"))).alias("primary_score"),
+        F.max(F.when(second, F.col("score"))).alias("secondary_score"), F.max(first).alias("_known")), "trend-comparison")
+    known = not lined_up.where("_known").isEmpty()
+    return lined_up.drop("_known") if known else lined_up.drop("_known").limit(0)

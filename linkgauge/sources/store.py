@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +121,6 @@ class SummaryStore:
         Returns the ledger rows appended.
         """
         from linkgauge.runtime import materialize
-        t0 = time.time()
         # The new rows are computed once (to scratch); their per-cell counts
         # decide which requested cells came out empty.
         built = materialize(rows.select(*STORE_SCHEMA.fieldNames()), "store-cells")
@@ -138,7 +136,7 @@ class SummaryStore:
         for cell in cells:
             if cell not in stats and self._exists(self._cell_path(*cell)):
                 empty.write.mode("overwrite").parquet(self._cell_path(*cell))
-        duration = time.time() - t0
+        duration = (dt.datetime.now(dt.timezone.utc) - started_at).total_seconds()
         ledger_rows = [
             (cell[2], cell[3], cell[0], cell[1], int(stats.get(cell, (0, 0))[0]), int(stats.get(cell, (0, 0))[1] or 0),
              fingerprint(cell[1], cell[0]), started_at, float(duration)) for cell in cells]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, canonical, duckdb_over
+from table_compare import assert_same_rows, canonical, duckdb_over
 from linkgauge.plans import audit, audit_sql, geo, geo_sql, scores, scores_sql, summaries, summaries_sql
 
 CASES = {

@@ -16,7 +16,7 @@ from linkgauge.operators import scoring as SC
 from linkgauge.operators.summarize import summarize
 from linkgauge.plans import scores, weights
 from linkgauge.plans.context import Job
-from linkgauge.plans.store import build_cells, new_store
+from linkgauge.plans.store import build_cells, open_store
 
 PERIOD = ["period_start", "period_end"]
 
@@ -30,8 +30,13 @@ def test_scorers_agree_and_scores_are_fractions(spark, small_dir):
     job = Job(spark, small_dir)
     compiled = {(r["period_start"], r["country_code"]): r["score"] for r in _country_metrics(job, 95)
                 .select(*PERIOD, "country_code", SC.score_column(job.baseline()).alias("score")).collect()}
+    passes = SC.requirement_pass(scores.source_union(spark, small_dir), SC.scenario_rules(job.rules(), "baseline"),
+                                 [*PERIOD, "country_code"])
+    rules = SC.scenario_rules(job.rules(), "baseline").where("source_weight > 0")
+    entity = [*PERIOD, "country_code"]
+    use_cases = SC.use_case_scores(SC.requirement_agreement(passes, entity), rules, entity)
     long_form = {(r["period_start"], r["country_code"]): r["score"]
-                 for r in scores.composite_score(spark, small_dir).collect()}
+                 for r in SC.composite_scores(use_cases, rules, entity).collect()}
     assert compiled.keys() == long_form.keys()
     for key, value in compiled.items():
         other = long_form[key]
@@ -82,7 +87,7 @@ def test_weight_trees_children_sum_to_parents(spark, small_dir):
 
 def test_store_round_trip_and_rerun_writes_nothing(spark, odd_dir):
     job = Job(spark, odd_dir)
-    store = new_store(spark, "store-test")
+    store = open_store(spark)
     month = (dt.date(2025, 3, 1), dt.date(2025, 4, 1))
     requests = spark.createDataFrame([(*month, "country"), (*month, "city")],
                                      "period_start date, period_end date, granularity string")
@@ -99,7 +104,7 @@ def test_store_round_trip_and_rerun_writes_nothing(spark, odd_dir):
 
 def test_reading_a_cell_never_built_is_an_error(spark):
     import pytest
-    store = new_store(spark, "store-empty")
+    store = open_store(spark)
     with pytest.raises(LookupError):
         store.read_cell("upload", "country", dt.date(2025, 1, 1), dt.date(2025, 2, 1))
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import canonical
+from table_compare import canonical
 from linkgauge.operators.summarize import summarize
 from linkgauge.sources.tables import flatten_tests, read_table
 from linkgauge.streaming import MonthlyCountrySummaryStream
