@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.llm.corpus import joined_bytes, table, text_blocks
+from linkgauge.llm.corpus import joined_bytes, kth_largest, table, text_blocks
 from linkgauge.llm.word_hashes import NOT_SPACE, WordHash, Words
 from linkgauge.runtime import materialize
 
@@ -177,12 +177,16 @@ def _first_tables(words: np.ndarray, share: np.ndarray, sample: pa.Array, states
 def train(texts: DataFrame, counts: DataFrame, total: int, states: int = STATES, seed: int = 0) -> StateTables:
     """Baum-Welch over all rows of the one-column table ``texts``; ``counts`` and ``total`` are its token counts."""
     column = texts.columns[0]
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    distinct = counts.count()
+    least = kth_largest(counts, "n", min(FREQUENT_WORDS, distinct)) if distinct else 0
+    frequent = counts.filter(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     own = frequent["n"].to_numpy(np.float64)[order]
     share = np.r_[own, total - own.sum() + 1] / (total + 1)
-    sample = texts.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(START_TEXTS).select(column).toArrow()
+    ends = counts.filter(F.col("word") == int(END)).agg(F.max("n")).first()[0] or 0  # one for each text
+    drawn = texts.withColumn("_draw", F.rand(seed)).filter(F.col("_draw") * ends <= 2 * START_TEXTS)
+    sample = drawn.orderBy("_draw").limit(START_TEXTS).select(column).toArrow()
     tables = _first_tables(words[order], share, sample.column(0).combine_chunks(), states, seed)
 
     for _ in range(PASSES):
