@@ -89,7 +89,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = (labels.filter(F.col(good_col).isNotNull() & F.col(id_col).isNotNull())
              .groupBy(F.col(id_col).alias("_id")).agg(F.min(good_col).alias("_good"), F.max(good_col).alias("_most"))
              .filter(F.col("_good") == F.col("_most"))
-             .select("_id", F.col("_good").cast("int").alias("_good"), unit_hash(F.lit(seed), "_id").alias("_draw"))
+             .select("_id", F.col("_good").cast("int").alias("_good"), unit_hash(F.lit(seed), "_id").alias("_draw")))
+    # The filter passes about twice the wanted rows, so that sorting them stays small however many labels there are.
+    known = (known.filter(F.col("_draw") * F.lit(float(known.count())) <= 2 * LABELLED_ROWS)
              .orderBy("_draw", "_id").limit(LABELLED_ROWS)
              .withColumn("_fits", F.xxhash64("_draw") % 2 == 0).drop("_draw"))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
