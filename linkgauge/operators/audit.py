@@ -245,3 +245,33 @@ def snapshot_read(snapshots: DataFrame) -> DataFrame:
     return rows.select("period_start", F.add_months("period_start", 1).alias("period_end"), "country_code",
                        F.col("b.sample_counts.downloads").alias("sample_count_down"),
                        F.col("b.sample_counts.uploads").alias("sample_count_up"), *pct)
+
+
+def outdated_cells(ledger: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Cells whose latest build (by start, then id) lacks a fingerprint or has another than the current definition.
+
+    The current definition of a granularity and direction is its greatest
+    revision; cells without any definition are left out.
+    """
+    cell = ["period_start", "period_end", "granularity", "direction"]
+    latest = ledger.groupBy(*cell).agg(
+        F.max_by(F.struct("fingerprint", "started_at"), F.struct("started_at", "build_id")).alias("latest"))
+    current = definitions.groupBy("granularity", "direction").agg(
+        F.max_by("fingerprint", "revision").alias("current_fingerprint"))
+    return latest.join(current, ["granularity", "direction"]).where(
+        ~F.col("latest.fingerprint").eqNullSafe(F.col("current_fingerprint"))).select(
+        *cell, F.col("latest.fingerprint").alias("stored_fingerprint"), "current_fingerprint",
+        F.col("latest.started_at").alias("last_built_at"))
+
+
+def file_coverage(cells: DataFrame, remote: DataFrame, local: DataFrame) -> DataFrame:
+    """State of the data and statistics file of every cell; ``missing`` if neither side has it."""
+    suffix = F.create_map(*[F.lit(x) for g, s in S.GRANULARITY_TABLE_SUFFIX.items() for x in (g, s)])
+    bound = lambda c: F.date_format(c, "yyyyMMdd'T000000Z'")
+    needed = cells.withColumn("filename", F.explode(F.array(F.lit("data.parquet"), F.lit("stats.json")))).withColumn(
+        "path", F.concat_ws("/", F.lit("cache/v1"), bound("period_start"), bound("period_end"),
+                            F.concat("direction", F.lit("s_by_"), suffix[F.col("granularity")]), "filename"))
+    found = manifest_diff(remote, local).select("path", "state", "url")
+    return needed.join(found, "path", "left").select(
+        "path", "period_start", "period_end", "granularity", "direction", "filename",
+        F.coalesce("state", F.lit("missing")).alias("state"), "url")

@@ -12,6 +12,7 @@ from linkgauge import schemas as S
 from linkgauge.operators import audit as A
 from linkgauge.operators.summarize import merge_directions, summarize
 from linkgauge.plans.context import Job
+from linkgauge.plans.store import validate_requests
 from linkgauge.runtime import materialize
 
 # Address prefix of newly published files.
@@ -129,3 +130,16 @@ def percentile_drift(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.
 def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
     """Stored per-country monthly profile files as merged summary rows."""
     return A.snapshot_read(Job(spark, folder).table("profile_snapshots"))
+
+
+def stale_definition_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells whose latest build used another definition than the current one: what to rebuild."""
+    job = Job(spark, folder)
+    return A.outdated_cells(job.table("build_ledger"), job.table("summary_definitions"))
+
+
+def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of every requested summary: published, stored locally, differing or missing altogether."""
+    job = Job(spark, folder)
+    cells, _ = validate_requests(job.table("backfill_matrix"))
+    return A.file_coverage(cells, job.table("manifest_files"), job.table("local_files"))

@@ -78,3 +78,36 @@ SELECT path,
        sha256, url
 FROM manifest_files
 """
+
+# Latest build of each cell against the newest definition of its granularity and direction.
+OUTDATED_CELLS_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY period_start, period_end, granularity, direction
+                               ORDER BY started_at DESC, build_id DESC) AS age FROM build_ledger),
+current AS (
+  SELECT granularity, direction, fingerprint AS current_fingerprint FROM summary_definitions
+  QUALIFY row_number() OVER (PARTITION BY granularity, direction ORDER BY revision DESC) = 1)
+SELECT period_start, period_end, granularity, direction, fingerprint AS stored_fingerprint, current_fingerprint,
+       CAST(started_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_built_at
+FROM latest JOIN current USING (granularity, direction)
+WHERE age = 1 AND fingerprint IS DISTINCT FROM current_fingerprint
+"""
+
+# Files of every valid request, looked up on both sides by path.
+REQUESTED_FILES_SQL = """
+WITH cells AS (
+  SELECT DISTINCT period_start, period_end, granularity, direction
+  FROM backfill_matrix, (VALUES ('download'), ('upload')) d(direction)
+  WHERE period_start < period_end
+    AND granularity IN ('country', 'country_asn', 'subdivision1', 'subdivision1_asn', 'city', 'city_asn')),
+files AS (
+  SELECT *, 'cache/v1/' || strftime(period_start, '%Y%m%dT000000Z') || '/' || strftime(period_end, '%Y%m%dT000000Z') || '/'
+    || direction || 's_by_country' || CASE WHEN granularity = 'country' THEN '' ELSE '_' || replace(granularity, 'country_', '') END
+    || '/' || filename AS path
+  FROM cells, (VALUES ('data.parquet'), ('stats.json')) f(filename))
+SELECT f.path, period_start, period_end, granularity, direction, filename,
+       CASE WHEN m.path IS NULL AND l.path IS NULL THEN 'missing' WHEN l.path IS NULL THEN 'only_remote'
+            WHEN m.path IS NULL THEN 'only_local' WHEN m.sha256 <> l.sha256 THEN 'sha256_mismatch' ELSE 'matching' END AS state,
+       m.url
+FROM files f LEFT JOIN manifest_files m ON f.path = m.path LEFT JOIN local_files l ON f.path = l.path
+"""

@@ -91,3 +91,42 @@ def trend_compare(spark: SparkSession, folder: str, primary: str = "US", seconda
         F.max(F.when(second, F.col("score"))).alias("secondary_score"), F.max(first).alias("_known")), "trend-comparison")
     known = not lined_up.where("_known").isEmpty()
     return lined_up.drop("_known") if known else lined_up.drop("_known").limit(0)
+
+
+def network_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change of score and median download throughput of every network in every country.
+
+    Changes compare with the calendar month directly before; a network
+    without a row there has none. Negative changes are for the worse.
+    """
+    job, keys = Job(spark, folder), ["country_code", "asn", "as_name"]
+    rows = job.merged("country_asn")
+    rows = rows.select(*PERIOD, *keys, "sample_count_down", "sample_count_up",
+                       SC.score_column(job.baseline(), P95).alias("score"), F.col("download_p50").alias("median_download_mbps"))
+    months = Window.partitionBy(*keys).orderBy("period_start")
+    adjacent = F.lag("period_end").over(months) == F.col("period_start")
+    change = lambda c: F.when(adjacent, F.col(c) - F.lag(c).over(months))
+    return rows.select(*PERIOD, *keys, "sample_count_down", "sample_count_up", "score",
+                       F.round(change("score"), 6).alias("score_change"), "median_download_mbps",
+                       change("median_download_mbps").alias("median_change"))
+
+
+def network_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One preferred name for each country and network number, with other spellings, test counts and months seen.
+
+    The name on most tests is preferred, then the smallest. Tests are counted
+    by name first, so a task holds the names of a network, never its tests.
+    """
+    job, network = Job(spark, folder), ["country_code", "asn"]
+    tests = job.src.all_measurements().where(
+        F.col("country_code").isNotNull() & F.col("asn").isNotNull() & F.col("as_name").isNotNull())
+    names = tests.groupBy(*network, "as_name").agg(
+        F.count_if(F.col("direction") == "download").alias("down"), F.count_if(F.col("direction") == "upload").alias("up"),
+        F.min("date").alias("first"), F.max("date").alias("last"))
+    listed = names.groupBy(*network).agg(
+        F.min(F.struct((-F.col("down") - F.col("up")).alias("order"), "as_name"))["as_name"].alias("as_name"),
+        F.sort_array(F.collect_list("as_name")).alias("names"), F.sum("down").alias("tests_down"),
+        F.sum("up").alias("tests_up"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return listed.select(*network, "as_name", F.array_except("names", F.array("as_name")).alias("other_names"),
+                         "tests_down", "tests_up", F.trunc("first", "month").alias("first_month"),
+                         F.trunc("last", "month").alias("last_month"))

@@ -240,3 +240,16 @@ def summary_schema(granularity: str | None, direction: str | None, *, with_perio
     prefixes = [m.prefix for m in direction_metrics(direction)] if direction else PERCENTILE_PREFIXES
     fields += [T.StructField(c, T.DoubleType()) for c in percentile_columns(prefixes)]
     return T.StructType(fields)
+
+SUMMARY_DEFINITIONS_SCHEMA = T.StructType([
+    T.StructField("revision", T.LongType()), T.StructField("granularity", T.StringType()),
+    T.StructField("direction", T.StringType()), T.StructField("fingerprint", T.StringType()),
+])
+
+BUILD_LEDGER_SCHEMA = T.StructType([
+    T.StructField("build_id", T.LongType()), T.StructField("period_start", T.DateType()),
+    T.StructField("period_end", T.DateType()), T.StructField("granularity", T.StringType()),
+    T.StructField("direction", T.StringType()), T.StructField("row_count", T.LongType()),
+    T.StructField("sample_total", T.LongType()), T.StructField("fingerprint", T.StringType()),
+    T.StructField("started_at", T.TimestampType()), T.StructField("duration_seconds", T.DoubleType()),
+])

@@ -28,6 +28,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "run_stats": S.RUN_STATS_SCHEMA,
     "rule_configs": S.RULE_CONFIGS_SCHEMA,
     "rule_overrides": S.RULE_OVERRIDES_SCHEMA,
+    "summary_definitions": S.SUMMARY_DEFINITIONS_SCHEMA,
+    "build_ledger": S.BUILD_LEDGER_SCHEMA,
     "profile_snapshots": S.PROFILE_SNAPSHOTS_SCHEMA,
 }
 

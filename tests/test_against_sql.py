@@ -7,9 +7,9 @@ registered in DuckDB and the SQL's rows must equal the job's rows.
 from __future__ import annotations
 
 import pytest
-
 from table_compare import assert_same_rows, canonical, duckdb_over
-from linkgauge.plans import audit, audit_sql, geo, geo_sql, scores, scores_sql, summaries, summaries_sql
+
+from linkgauge.plans import audit, audit_sql, geo, geo_sql, scores, scores_sql, summaries, summaries_sql, trends, trends_sql
 
 CASES = {
     "downloads_by_country": (summaries.downloads_by_country, summaries_sql.DOWNLOADS_BY_COUNTRY_SQL),
@@ -41,6 +41,9 @@ CASES = {
     "country_names": (geo.country_enrich, geo_sql.COUNTRY_NAMES_SQL),
     "regions_from_paired_cities": (geo.subdivision_rollup, geo_sql.REGIONS_FROM_PAIRED_CITIES_SQL),
     "regions_from_unpaired_cities": (geo.subdivision_rollup_unpaired, geo_sql.REGIONS_FROM_UNPAIRED_CITIES_SQL),
+    "outdated_cells": (audit.stale_definition_cells, audit_sql.OUTDATED_CELLS_SQL),
+    "requested_files": (audit.request_coverage, audit_sql.REQUESTED_FILES_SQL),
+    "network_names": (trends.network_directory, trends_sql.NETWORK_NAMES_SQL),
     "manifest_rows": (audit.manifest_table, audit_sql.MANIFEST_ROWS_SQL),
     "country_composite_score": (scores.composite_score, scores_sql.COUNTRY_COMPOSITE_SCORE_SQL),
     "country_score_report": (scores.country_score_report, scores_sql.COUNTRY_SCORE_REPORT_SQL),

@@ -147,3 +147,17 @@ def test_manifest_is_written_only_after_every_upload(spark, small_dir, monkeypat
         audit.cache_publish(spark, small_dir, upload=fails)
     assert "manifest" not in written
     assert audit.cache_publish(spark, small_dir, upload=lambda path, url: None).count() == audit.cache_publish(spark, small_dir).count()
+
+
+def test_network_changes_compare_with_the_month_before(spark, small_dir):
+    rows = trends.network_trend(spark, small_dir).collect()
+    held = {(r.country_code, r.asn, r.as_name, r.period_start): r for r in rows}
+    assert len(held) == len(rows) and any(r.score_change is not None for r in rows)
+    for r in rows:
+        before = held.get((r.country_code, r.asn, r.as_name, (r.period_start - dt.timedelta(days=1)).replace(day=1)))
+        known = before is not None and before.score is not None and r.score is not None
+        assert (r.score_change is not None) == known
+        if known:
+            assert abs(r.score_change - (r.score - before.score)) <= 1e-6
+        if before is not None:
+            assert r.median_change == pytest.approx(r.median_download_mbps - before.median_download_mbps, nan_ok=True)
