@@ -202,9 +202,17 @@ def nearest_rank_percentiles(rows: DataFrame, group_cols: Sequence[str], metrics
     fits = n_big * (24 * len(group_cols) + 16) <= limit
     listed = F.broadcast(big) if fits else big
     small_part = _in_memory_percentiles(_key_join(rows, listed, group_cols, "left_anti"), group_cols, metrics, labels)
-    big_part = _bracketed_percentiles(_key_join(rows, listed, group_cols, "left_semi"), group_cols, metrics, labels,
-                                      accuracy=accuracy, split_rows=split_rows, broadcast_bytes=broadcast_bytes)
-    return small_part.unionByName(big_part)
+    result, pending = small_part, _key_join(rows, listed, group_cols, "left_semi")
+    while True:
+        found = materialize(_bracketed_percentiles(pending, group_cols, metrics, labels, accuracy=accuracy,
+                                                   split_rows=split_rows, broadcast_bytes=broadcast_bytes), "big-group-ranks")
+        result = result.unionByName(found.where(~F.col("_missed")).drop("_missed"))
+        missed = found.where("_missed").select(*group_cols)
+        if missed.isEmpty():
+            return result
+        # A sketch may miss its error bound; a finer one settles the groups it failed for.
+        accuracy *= 10
+        pending = _key_join(pending, missed, group_cols, "left_semi")
 
 
 def _in_memory_percentiles(rows: DataFrame, group_cols: list[str], metrics: Sequence[SummaryMetric],
@@ -226,7 +234,10 @@ def _in_memory_percentiles(rows: DataFrame, group_cols: list[str], metrics: Sequ
 def _bracketed_percentiles(rows: DataFrame, group_cols: list[str], metrics: Sequence[SummaryMetric],
                            labels: Sequence[int], *, accuracy: int, split_rows: int,
                            broadcast_bytes: int | None) -> DataFrame:
-    """The two-pass route (brackets, then exact ranks inside them) for big groups."""
+    """The two-pass route (brackets, then exact ranks inside them) for big groups.
+
+    ``_missed`` marks groups with a rank outside its bracket, whose values are incomplete.
+    """
     n_labels = len(labels)
     n_bounds = 2 * n_labels
     brackets = materialize(percentile_brackets(rows, group_cols, metrics, labels, accuracy=accuracy),
@@ -269,17 +280,16 @@ def _bracketed_percentiles(rows: DataFrame, group_cols: list[str], metrics: Sequ
         arr = F.array(*[F.struct(F.lit(i).alias("label"), target_rank(F.col("sample_count"), m.raw_percentile(lab))
                                  .alias("k")) for i, lab in enumerate(labels)])
         ranks = arr if ranks is None else F.when(F.col("metric") == j, arr).otherwise(ranks)
-    missed = F.raise_error(F.lit("percentile rank fell outside its bracket; raise the accuracy"))
     hits = ranked.select(
         *group_cols, "sample_count", "metric", F.col("value"),
         F.explode(F.filter(ranks, lambda t: (t["k"] >= F.col("_start")) & (t["k"] <= F.col("_end")))).alias("_t"))
     hits = hits.select(*group_cols, "sample_count",
-                       F.struct("metric", F.col("_t.label").alias("label"), F.when(F.col("value").isNull(), missed)
-                                .otherwise(F.col("value")).alias("value")).alias("_hit"))
+                       F.struct("metric", F.col("_t.label").alias("label"), "value").alias("_hit"))
     picked = hits.groupBy(*group_cols, "sample_count").agg(F.array_sort(F.collect_list("_hit")).alias("_hits"))
     values = [F.col("_hits")[j * n_labels + i]["value"].alias(f"{m.prefix}_p{label}")
               for j, m in enumerate(metrics) for i, label in enumerate(labels)]
-    return picked.select(*group_cols, "sample_count", *values)
+    return picked.select(*group_cols, "sample_count", *values,
+                         F.exists("_hits", lambda hit: hit["value"].isNull()).alias("_missed"))
 
 
 def approximate_percentiles(rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[SummaryMetric],

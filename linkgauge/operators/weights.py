@@ -113,9 +113,3 @@ def weight_tree_requirements(rules: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("source"), F.col("importance").alias("value"))
     level2 = joined.select("scenario", F.lit(2).alias("level"), "requirement", "source", "value")
     return root.unionByName(level1).unionByName(level2)
-
-
-def source_weight_audit(rules: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Requirements whose source weights miss a total of 1 by more than ``tolerance``."""
-    return (rules.groupBy("scenario", "use_case", "requirement").agg(F.sum("source_weight").alias("total"))
-            .withColumn("flagged", F.abs(F.col("total") - 1) > tolerance))

@@ -50,13 +50,6 @@ KEY_TYPES: dict[str, T.DataType] = {
 }
 
 
-def table_name(direction: str, granularity: str) -> str:
-    """Name of a stored summary, e.g. ``downloads_by_country_city``."""
-    check_direction(direction)
-    check_granularity(granularity)
-    return f"{direction}s_by_{GRANULARITY_TABLE_SUFFIX[granularity]}"
-
-
 def check_granularity(granularity: str) -> tuple[str, ...]:
     if granularity not in GRANULARITY_KEYS:
         raise ValueError(f"unknown granularity {granularity!r}; expected one of {GRANULARITIES}")

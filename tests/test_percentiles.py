@@ -167,3 +167,21 @@ def test_counts_given_by_the_caller_route_groups_the_same(spark):
     plain = nearest_rank_percentiles(df, ["g"], METRICS, small_group_rows=100).collect()
     hinted = nearest_rank_percentiles(df, ["g"], METRICS, small_group_rows=100, group_counts=counts).collect()
     assert sorted(map(repr, plain)) == sorted(map(repr, hinted))
+
+
+def test_a_rank_outside_its_bracket_is_tried_again(spark, monkeypatch):
+    from linkgauge import schemas as S
+    from linkgauge.operators import quantiles as Q
+    rows = spark.range(2_000).selectExpr("id % 2 AS g", "double(id) AS throughput_mbps")
+    metrics, real, tries = S.direction_metrics("upload"), Q.percentile_brackets, []
+
+    def misses_once(rows, *args, accuracy):
+        tries.append(accuracy)
+        # The first brackets belong to other values, so that every rank misses.
+        shifted = rows.withColumn("throughput_mbps", F.col("throughput_mbps") + 5_000) if len(tries) == 1 else rows
+        return real(shifted, *args, accuracy=accuracy)
+
+    expected = sorted(Q.nearest_rank_percentiles(rows, ["g"], metrics, small_group_rows=10_000).collect())
+    monkeypatch.setattr(Q, "percentile_brackets", misses_once)
+    assert sorted(Q.nearest_rank_percentiles(rows, ["g"], metrics, small_group_rows=10).collect()) == expected
+    assert len(tries) == 2 and tries[1] > tries[0]
