@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from linkgauge.llm import chat_format, packing
+from linkgauge.llm import chat_format
 from linkgauge.llm.chat_format import format_chats
 from linkgauge.llm.main_text import main_text, with_main_text
 from linkgauge.llm.packing import WordTokenizer, best_two_fit, pack, packed_sequences, token_pieces
