@@ -19,7 +19,7 @@ from linkgauge.sources.store import CELL_COLS, SummaryStore, fingerprint, to_sto
 PERIOD = ["period_start", "period_end"]
 REPORT_MONTH = dt.date(2025, 3, 1)
 LATE_FROM = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
-BATCH_CELLS = 200
+BATCH_CELLS = 500
 """Cells that are built and recorded together; what a stopped build may have to repeat."""
 
 LOG = logging.getLogger(__name__)
