@@ -6,11 +6,16 @@ at the parent of the article's paragraphs. The lowest density on the path from
 the body to that peak is the page's threshold: elements above it add their own
 best subtree, and the smallest element around these is the article. A page that
 marks its article by a tag around the peak is taken at its word.
+
+Class names such as "sidebar" or "comments" mark what is no article text, but
+layouts also put them on what encloses the article. A marked element is left out
+only if the rest of the page still has an article without it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
@@ -30,16 +35,23 @@ BLOCKS = frozenset(
     "menu dialog search".split())
 DROPPED = frozenset(
     "head title script style noscript template iframe object svg math canvas audio video button select textarea "
-    "nav aside footer form menu dialog search".split())
+    "nav aside footer menu dialog search".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words in class, id and role attributes that mark a part of the page as no article text.
-DROPPED_ROLES = frozenset(
+# Names in class, id and role attributes that mark a part of the page as no article text.
+MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu "
     "breadcrumb breadcrumbs masthead banner footer sidebar complementary cookie cookies consent notice alert popup "
     "modal comment comments discussion respond replies share sharing social related recommended newsletter subscribe "
     "subscription login signup search pagination pager widget toolbar".split())
 PAGE_HEADER = frozenset(("header", "topbar"))
+# Words that a name may add to a mark without changing its sense: "site-footer", but not "has-sidebar" or "related-work".
+PLACES = frozenset(
+    "site main page top bottom left right primary secondary global area section box block wrapper container list "
+    "links bar slot unit item".split())
+REST_SHARE = 0.2
+"""Share of the page's highest density sum from which the text outside marked elements counts as an article."""
+
 _WORDS = re.compile("[a-z0-9]+")
 
 # Start tags that end an open element without an end tag, and the elements that shield it.
@@ -54,20 +66,21 @@ _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+> | </(?P<end>[a-zA-Z][^\s/>]*+)[^>]*+>
     | <(?P<start>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     | <(?P<start2>[a-zA-Z][^\s/>]*+)(?P<attrs2>[^>]*+)> | <[a-zA-Z/!?][^>]*+\Z""", re.S | re.X)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _RAW_TEXT = frozenset("script style textarea title iframe noscript xmp noembed noframes".split())
-_ROLE = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_ROLE = re.compile(r"""(?:^|[\s"'])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
 class _Page:
     """Block elements of a page in document order, with the counts of the text, tags and links directly in them."""
 
     def __init__(self, html: str):
-        self.names, self.parents = ["body"], [-1]
+        self.names, self.parents, self.marked = ["body"], [-1], [False]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [1], [0], [0]
-        self.texts: list[tuple[int, list[str]]] = []  # runs of text between block borders, each with its element
+        self.texts: list[list[tuple[int, str]]] = []  # runs of text between block borders, in pieces with their elements
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, element, dropped
         self.count: Counter[str] = Counter()  # of open elements by name
-        self.run: list[str] | None = None
+        self.run: list[tuple[int, str]] | None = None
         self.link_depth = 0  # open elements when the current link began; 0 outside links
         at = 0
         while token := _TOKEN.search(html, at):
@@ -103,14 +116,21 @@ class _Page:
         if len(self.open) < self.link_depth:
             self.link_depth = 0
 
-    def _is_dropped(self, tag: str, attrs: str) -> bool:
-        if tag in DROPPED:
-            return True
+    def _is_marked(self, tag: str, attrs: str) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
-        words = {w for value in _ROLE.findall(attrs) for w in _WORDS.findall(value.lower())} if "=" in attrs else set()
-        in_article = self.count["article"] or self.count["main"]
-        return bool(words & DROPPED_ROLES) or not in_article and (tag == "header" or bool(words & PAGE_HEADER))
+        marks = MARKS if self.count["article"] or self.count["main"] else MARKS | PAGE_HEADER
+        if tag == "form" or tag in marks:
+            return True
+        # The id of a heading, or of a section in an article, names a passage.
+        passage = tag in _HEADINGS or tag == "section" and self.count["article"]
+        for kind, value in _ROLE.findall(attrs) if "=" in attrs else ():
+            if not (passage and kind.lower() == "id"):
+                for name in value.lower().strip("\"'").split():
+                    words = set(_WORDS.findall(name))
+                    if words & marks and words <= marks | PLACES:
+                        return True
+        return False
 
     def _start(self, tag: str, attrs: str) -> None:
         _, element, dropped = self.open[-1]
@@ -118,7 +138,7 @@ class _Page:
             if tag == "hr":
                 self.run = None
             elif tag == "br" and self.run is not None:
-                self.run.append(" ")
+                self.run.append((element, " "))
             self.tags[element] += not dropped
             return
         if tag in BLOCKS:
@@ -128,9 +148,11 @@ class _Page:
                 self._close(names.split(), shields.split())
             _, element, dropped = self.open[-1]
             self.run = None
-        dropped = dropped or self._is_dropped(tag, attrs)
-        if tag in BLOCKS and not dropped:
+        dropped = dropped or tag in DROPPED
+        marked = not dropped and self._is_marked(tag, attrs)
+        if marked or tag in BLOCKS and not dropped:
             self.names.append(tag)
+            self.marked.append(marked)
             self.parents.append(element)
             for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
                 counts.append(0)
@@ -140,7 +162,7 @@ class _Page:
             if tag == "a":
                 self.link_tags[element] += 1
                 self.link_depth = len(self.open)
-        if tag in BLOCKS or dropped:
+        if tag in BLOCKS or dropped or marked:
             self.open.append((tag, element, dropped))
             self.count[tag] += 1
 
@@ -158,9 +180,9 @@ class _Page:
             if data.isspace():
                 return
             self.run = []
-            self.texts.append((element, self.run))
+            self.texts.append(self.run)
         data = unescape(data)
-        self.run.append(data)
+        self.run.append((element, data))
         size = len(data.strip())
         self.chars[element] += size
         if self.link_depth:
@@ -194,6 +216,61 @@ def _common(elements: Iterable[int], parents: list[int]) -> int:
     return -left.pop()
 
 
+class _Densities:
+    """Densities and density sums of a page's elements, without the elements ``left_out`` and all in them."""
+
+    def __init__(self, page: _Page, left_out: set[int]):
+        size, parents = len(page.names), page.parents
+        self.out = [False] * size
+        for i in range(1, size):
+            self.out[i] = i in left_out or self.out[parents[i]]
+        own = [(0, 0, 0, 0) if out else counts
+               for out, *counts in zip(self.out, page.chars, page.tags, page.link_chars, page.link_tags)]
+        columns = [list(c) for c in zip(*own)]
+        for counts in columns:
+            for i in range(size - 1, 0, -1):
+                counts[parents[i]] += counts[i]
+        self.chars = columns[0]
+        page_links = columns[2][0] / max(self.chars[0], 1)
+        self.density = [_density(*counts, page_links) for counts in zip(*columns)]
+        self.sums = [_density(*counts, page_links) for counts in own]  # text directly in an element counts as a child
+        for i in range(1, size):
+            self.sums[parents[i]] += self.density[i]
+        self.best = list(range(size))  # the element with the largest sum in each subtree
+        for i in range(size - 1, 0, -1):
+            up = parents[i]
+            if not self.out[i] and self.sums[self.best[i]] >= self.sums[self.best[up]]:
+                self.best[up] = self.best[i]
+
+    @property
+    def peak(self) -> float:
+        return self.sums[self.best[0]]
+
+
+def _measured(page: _Page) -> _Densities:
+    """Densities without the marked elements, except those around the article."""
+    marked = {i for i, m in enumerate(page.marked) if m}
+    rest = _Densities(page, marked)
+    if not marked:
+        return rest
+    whole = _Densities(page, set())
+    path, at = [], whole.best[0]
+    while at:
+        path.append(at)
+        at = page.parents[at]
+    articles = {i for i, name in enumerate(page.names) if name in ("article", "main")}
+    # Nothing outside replaces an article that only marked elements hold.
+    alone = not articles.isdisjoint(path) and not any(rest.chars[i] for i in articles)
+    enough = whole.peak * (1 if alone else REST_SHARE)
+    if rest.peak >= enough:
+        return rest
+    around = [i for i in reversed(path) if i in marked]
+    # As few of them as give the page an article, from the outermost: comments within a marked layout still go.
+    n = bisect_left(range(len(around)), enough,
+                    key=lambda n: _Densities(page, marked.difference(around[:n])).peak)
+    return _Densities(page, marked.difference(around[:n]))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one per line; empty if there is none.
 
@@ -203,22 +280,8 @@ def main_text(html: str | None) -> str:
     """
     page = _Page(html or "")
     size = len(page.names)
-    own = list(zip(page.chars, page.tags, page.link_chars, page.link_tags))
-    for i in range(size - 1, 0, -1):
-        up = page.parents[i]
-        for counts in (page.chars, page.tags, page.link_chars, page.link_tags):
-            counts[up] += counts[i]
-    page_links = page.link_chars[0] / max(page.chars[0], 1)
-    density = [_density(*counts, page_links)
-               for counts in zip(page.chars, page.tags, page.link_chars, page.link_tags)]
-    sums = [_density(*counts, page_links) for counts in own]  # text directly in an element counts as a child
-    for i in range(1, size):
-        sums[page.parents[i]] += density[i]
-    best = list(range(size))  # the element with the largest sum in each subtree
-    for i in range(size - 1, 0, -1):
-        up = page.parents[i]
-        if sums[best[i]] >= sums[best[up]]:
-            best[up] = best[i]
+    found = _measured(page)
+    density, best = found.density, found.best
 
     path = [best[0]]
     while path[-1]:
@@ -228,16 +291,16 @@ def main_text(html: str | None) -> str:
     if top is None:
         reached, parts = [True] + [False] * (size - 1), {best[0]}
         for i in range(1, size):
-            reached[i] = reached[page.parents[i]] and density[i] >= threshold
+            reached[i] = reached[page.parents[i]] and not found.out[i] and density[i] >= threshold
             if reached[i]:
                 parts.add(best[i])
         first = min(parts)
-        parts.update([i for i in range(first) if page.names[i] == "h1"][-1:])  # the headline often stands apart
+        parts.update([i for i in range(first) if page.names[i] == "h1" and not found.out[i]][-1:])  # the headline often stands apart
         top = _common(parts, page.parents)
     content = [i == top for i in range(size)]
     for i in range(top + 1, size):
-        content[i] = content[page.parents[i]]
-    blocks = (" ".join("".join(run).split()) for element, run in page.texts if content[element])
+        content[i] = content[page.parents[i]] and not found.out[i]
+    blocks = (" ".join("".join(text for element, text in run if content[element]).split()) for run in page.texts)
     return "\n".join(block for block in blocks if block)
 
 

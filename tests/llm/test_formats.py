@@ -39,7 +39,19 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
-@pytest.mark.parametrize("part", ["<div>", "<p>", "<a ", "<!--", '<a href="', "<td>", "</p", "x<br>"])
+SAID = "Many words tell what this page is about, one after another, and none of them is a link."
+
+
+@pytest.mark.parametrize("html", [
+    '<div class="content has-sidebar"><article><p>{0}<p>{0}</article></div>',
+    '<div id="page" class="sidebar"><article><p>{0}<p>{0}</article></div><div>{0}</div>',
+    '<form id="all"><div class="sidebar left"><p>{0}<p>{0}<div class="comments"><p>Nice</div></div></form>',
+    '<article><p>{0}<section id="related-work"><h2 id="search"></h2><p>{0}</section><div class="share-links">Share</div></article>'])
+def test_class_names_of_the_layout_keep_the_article(html):
+    assert main_text(html.format(SAID)).split("\n") == [SAID, SAID]
+
+
+@pytest.mark.parametrize("part", ['<div class="ad">', '<span class="ad">x', "<div>", "<p>", "<a ", "<!--", '<a href="', "<td>", "</p", "x<br>"])
 def test_broken_markup_takes_linear_time(part):
     main_text(part * 50_000)
 
