@@ -4,8 +4,9 @@ Every element of a page gets a density: characters per tag, lowered the more
 of them are links. An element's density sum adds up its children, so it peaks
 at the parent of the article's paragraphs. The lowest density on the path from
 the body to that peak is the page's threshold: elements above it add their own
-best subtree, and the smallest element around these is the article. A page that
-marks its article by a tag around the peak is taken at its word.
+best subtree, and the smallest element around these is the article. If the peak
+lies in an article or main tag, only text in such tags joins it, and a tag around
+what was found belongs to it as a whole.
 
 Class names such as "sidebar" or "comments" mark what is no article text, but
 layouts also put them on what encloses the article. A marked element is left out
@@ -287,16 +288,24 @@ def main_text(html: str | None) -> str:
     while path[-1]:
         path.append(page.parents[path[-1]])
     threshold = min(density[i] for i in path)
-    top = next((i for i in path if page.names[i] in ("article", "main")), None)
-    if top is None:
-        reached, parts = [True] + [False] * (size - 1), {best[0]}
-        for i in range(1, size):
-            reached[i] = reached[page.parents[i]] and not found.out[i] and density[i] >= threshold
-            if reached[i]:
-                parts.add(best[i])
-        first = min(parts)
-        parts.update([i for i in range(first) if page.names[i] == "h1" and not found.out[i]][-1:])  # the headline often stands apart
-        top = _common(parts, page.parents)
+    reached, parts = [True] + [False] * (size - 1), {best[0]}
+    for i in range(1, size):
+        reached[i] = reached[page.parents[i]] and not found.out[i] and density[i] >= threshold
+        if reached[i]:
+            parts.add(best[i])
+    tagged = [name in ("article", "main") for name in page.names]
+    for i in range(1, size):
+        tagged[i] = tagged[i] or tagged[page.parents[i]]
+    if tagged[best[0]]:
+        parts = {i for i in parts if tagged[i]}
+    top = around = _common(parts, page.parents)
+    while around > 0 and page.names[around] not in ("article", "main"):
+        around = page.parents[around]
+    if around > 0:
+        top = around
+    else:  # the headline often stands apart
+        headlines = [i for i in range(min(parts)) if page.names[i] == "h1" and not found.out[i]]
+        top = _common({top, *headlines[-1:]}, page.parents)
     content = [i == top for i in range(size)]
     for i in range(top + 1, size):
         content[i] = content[page.parents[i]] and not found.out[i]

@@ -51,6 +51,11 @@ def test_class_names_of_the_layout_keep_the_article(html):
     assert main_text(html.format(SAID)).split("\n") == [SAID, SAID]
 
 
+def test_text_over_several_articles_is_whole():
+    html = "<div><a href=/>Home</a></div><div><article><p>{0}<p>{0}</article><article><p>{0}</article><article><p>{0}</article></div>"
+    assert main_text(html.format(SAID)).split("\n") == [SAID] * 4
+
+
 @pytest.mark.parametrize("part", ['<div class="ad">', '<span class="ad">x', "<div>", "<p>", "<a ", "<!--", '<a href="', "<td>", "</p", "x<br>"])
 def test_broken_markup_takes_linear_time(part):
     main_text(part * 50_000)
