@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -91,6 +92,18 @@ def test_links_within_a_large_group_of_near_copies(spark, monkeypatch):
     assert got == linked_by_hand(rows)
 
 
+def test_alike_documents_meet_though_their_buckets_are_split(spark, monkeypatch):
+    # All n-grams are frequent, so that every bucket is dealt again as often as possible.
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 16)
+    draw, rows, pairs = random.Random(5), [], 2_000
+    for k in range(pairs):
+        grams = [g * 7_919 for g in draw.sample(range(160), 77)]
+        rows += [(2 * k, grams[:64]), (2 * k + 1, grams[13:])]
+    met = jaccard_join._met(spark.createDataFrame(rows, "node long, sketch array<long>"), 0.999)
+    together = met.selectExpr("bucket", "node div 2 as pair").groupBy("bucket", "pair").count().filter("count > 1")
+    assert together.select("pair").distinct().count() >= 0.995 * pairs
+
+
 def test_one_document_of_each_near_group_stays(odd_docs, odd_rows):
     left = drop_near_copies(odd_docs)
     assert left.columns == odd_docs.columns
