@@ -111,6 +111,14 @@ def test_one_document_of_each_near_group_stays(odd_docs, odd_rows):
         {str(least) for row, least, _ in linked_by_hand(odd_rows)})
 
 
+def test_different_texts_stay_though_their_ids_are_null_or_shared(spark):
+    texts = [prose(k, 40) for k in range(6)]
+    rows = [(None if k < 3 else 7, text, *[None] * 5) for k, text in enumerate(texts)]
+    rows += [(None, texts[3] + " again", *[None] * 5), (None, None, *[None] * 5)]
+    left = drop_near_copies(spark.createDataFrame(rows, SCHEMA))
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(r[:2] for r in rows if r[1] != texts[3] + " again")
+
+
 def test_shards_hold_equal_counts_and_mixture(spark):
     rows = [(k, f"t{k}", None, "hot" if k % 3 else f"s{k % 40}", None, None, None) for k in range(2_000)]
     placed = interleaved_shards(spark.createDataFrame(rows, SCHEMA), shards=7).collect()
