@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,9 +41,9 @@ def well_formed(path: Column) -> Column:
 
 
 def parsed_path(path: Column) -> list[Column]:
-    """period_start, period_end, dataset and filename of a well-formed path."""
+    """period_start, period_end, dataset and filename of a well-formed path; an impossible date gives null."""
     token = lambda i: F.regexp_extract(path, PATH_PATTERN, i)
-    to_day = lambda c: F.to_date(F.substring(c, 1, 8), "yyyyMMdd")
+    to_day = lambda c: F.try_to_date(F.substring(c, 1, 8), "yyyyMMdd")
     return [to_day(token(1)).alias("period_start"), to_day(token(2)).alias("period_end"),
             token(3).alias("dataset"), token(4).alias("filename")]
 
@@ -76,6 +76,14 @@ def manifest_select(manifest: DataFrame, datasets: Iterable[str] | None = None,
     return out
 
 
+def manifest_entry(manifest_files: DataFrame, path: str) -> Row:
+    """The published file at ``path``; a path that the manifest lacks is a ``LookupError``."""
+    found = manifest_files.where(F.col("path") == F.lit(path)).first()
+    if found is None:
+        raise LookupError(f"not in the manifest: {path}")
+    return found
+
+
 def file_inventory(local_files: DataFrame) -> DataFrame:
     """Local files with well-formed paths (others skipped silently), parsed, with size and hash."""
     ok = local_files.where(well_formed(F.col("path")))
@@ -229,7 +237,7 @@ def percentile_drift(a: DataFrame, b: DataFrame, keys: Sequence[str], columns: S
         "flagged", F.col("drift") > F.lit(tolerance))
 
 
-SNAPSHOT_NAME = r"^([a-z]{2})_(\d{4})_(\d{2})\.json$"
+SNAPSHOT_NAME = r"^([a-z]{2})_(\d{4})_(0[1-9]|1[0-2])\.json$"
 
 
 def snapshot_read(snapshots: DataFrame) -> DataFrame:

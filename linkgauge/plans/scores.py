@@ -212,3 +212,33 @@ def network_rank(spark: SparkSession, folder: str, percentile: int = 95) -> Data
                                                  F.asc_nulls_last("as_name"))
     return scored.select(*COUNTRY, F.row_number().over(order).alias("rank"), "asn", "as_name",
                          "sample_count_down", "sample_count_up", "score")
+
+
+def score_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each use case and requirement adds to a country's score change from the month before.
+
+    Only countries with a score in both months appear. A country's shares in a
+    month add up to 1, its contributions to the change of its score.
+    """
+    job = Job(spark, folder)
+    metrics = country_metrics(job).withColumn("score", SC.score_column(job.baseline())).where("score is not null")
+    rules = _baseline_rules(job)
+    agreement = SC.requirement_agreement(SC.requirement_pass(metrics, rules, COUNTRY, None), COUNTRY)
+    return change_drivers(agreement, rules)
+
+
+def change_drivers(agreement: DataFrame, rules: DataFrame) -> DataFrame:
+    """Split score changes of adjacent months, given the requirements' ``agreement`` where a score exists, by ``rules``."""
+    weights = rules.select("use_case", "use_case_weight", "requirement", "requirement_weight").distinct()
+    within = weights.groupBy("use_case").agg(F.first("use_case_weight").alias("_w"), F.sum("requirement_weight").alias("_requirements"))
+    overall = within.agg(F.sum("_w").alias("_use_cases"))
+    shares = weights.join(within, "use_case").join(broadcast_if_small(overall), F.lit(True)).where(
+        (F.col("use_case_weight") != 0) & (F.col("requirement_weight") != 0)).select(
+        "use_case", "requirement", (F.col("use_case_weight") / F.col("_use_cases") * F.col("requirement_weight")
+                                    / F.col("_requirements")).alias("share"))
+    months = Window.partitionBy("country_code", "use_case", "requirement").orderBy("period_start")
+    before = agreement.select(*COUNTRY, "use_case", "requirement", "agreement", F.when(
+        F.lag("period_end").over(months) == F.col("period_start"), F.lag("agreement").over(months)).alias("previous_agreement"))
+    return before.where("previous_agreement is not null").join(broadcast_if_small(shares), ["use_case", "requirement"]).select(
+        *COUNTRY, "use_case", "requirement", "share", "previous_agreement", "agreement",
+        (F.col("share") * (F.col("agreement") - F.col("previous_agreement"))).alias("contribution"))

@@ -130,3 +130,30 @@ def network_directory(spark: SparkSession, folder: str) -> DataFrame:
     return listed.select(*network, "as_name", F.array_except("names", F.array("as_name")).alias("other_names"),
                          "tests_down", "tests_up", F.trunc("first", "month").alias("first_month"),
                          F.trunc("last", "month").alias("last_month"))
+
+
+def trend_against_parent(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly score of every region beside its country's and of every city beside its region's.
+
+    A place has a row for each month in which it or its parent has one, so
+    gaps on either side show; ``gap`` is its lead over the parent.
+    """
+    job = Job(spark, folder)
+    rolled = G.subdivision_rollup_unpaired(job.summary("download", "city"), job.summary("upload", "city"))
+    region = ["country_code", "subdivision1_iso_code"]
+    scored = materialize(_series(rolled, region, job.baseline()).select(*region, *PERIOD, "score"), "region-scores")
+    countries = country_trend(spark, folder).select("country_code", *PERIOD, "score")
+    regions = beside_parent(scored, region, countries, ["country_code"])
+    cities = beside_parent(city_trend(spark, folder).select(*region, "city", *PERIOD, "score"), [*region, "city"], scored, region)
+    columns = ["level", *region, "city", *PERIOD, "score", "parent_score", "gap"]
+    return (regions.select(F.lit("subdivision1").alias("level"), "*", F.lit(None).cast("string").alias("city")).select(*columns)
+            .union(cities.select(F.lit("city").alias("level"), "*").select(*columns)))
+
+
+def beside_parent(places: DataFrame, keys: list[str], parents: DataFrame, parent_keys: list[str]) -> DataFrame:
+    """Scores of ``places`` and of their parents over the months that either has; a place needs a row of its own to appear."""
+    expected = places.select(*keys).distinct().join(parents, parent_keys)
+    both = places.select(*keys, *PERIOD, F.col("score"), F.lit(None).cast("double").alias("parent_score")).union(
+        expected.select(*keys, *PERIOD, F.lit(None).cast("double"), "score"))
+    return both.groupBy(*keys, *PERIOD).agg(F.max("score").alias("score"), F.max("parent_score").alias("parent_score")).withColumn(
+        "gap", F.round(F.col("score") - F.col("parent_score"), 6))
