@@ -62,34 +62,75 @@ def gram_set(text):
 
 
 def linked_by_hand(rows):
-    """Links and class of each row, every pair compared."""
-    sets, links, label = [gram_set(r[1]) for r in rows], Counter(), list(range(len(rows)))
+    """Pairs of linked rows and the class of each row, every pair compared."""
+    sets, links, label = [gram_set(r[1]) for r in rows], set(), list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
             if sets[i] and sets[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
-                links[i] += 1
-                links[j] += 1
+                links |= {(i, j), (j, i)}
                 a, b = label[i], label[j]
                 label = [min(a, b) if x in (a, b) else x for x in label]
     members = defaultdict(list)
     for row, k in zip(rows, label):
         members[k].append(row[0])
     least = {k: min((x for x in ids if x is not None), default=None) for k, ids in members.items()}
-    return Counter((row[0], least[k], links[i]) for i, (row, k) in enumerate(zip(rows, label)))
+    return links, [least[k] for k in label]
 
 
-def test_links_equal_all_pairs_on_odd_rows(odd_docs, odd_rows):
-    assert Counter(tuple(r) for r in similar_documents(odd_docs).collect()) == linked_by_hand(odd_rows)
+def check_links(got, rows):
+    """Classes are those of all pairs; all given links are real, and with the copies they connect every class."""
+    links, classes = linked_by_hand(rows)
+    assert Counter((r.doc_id, r.class_id) for r in got) == Counter((row[0], c) for row, c in zip(rows, classes))
+    at = {row[0]: k for k, row in enumerate(rows)}
+    got = [r for r in got if r.doc_id is not None]  # several rows lack an id
+    label = {r.doc_id: r.doc_id for r in got}
+    for r in got:
+        for other in [r.copy_of, *r.linked_to]:
+            assert other == r.doc_id or (at[r.copy_of], at[other]) in links or other == r.copy_of
+            a, b = label[r.doc_id], label[other]
+            label = {d: b if x == a else x for d, x in label.items()}
+    assert len(set(label.values())) == len({r.class_id for r in got})
 
 
-def test_links_within_a_large_group_of_near_copies(spark, monkeypatch):
+def test_classes_and_links_equal_all_pairs_on_odd_rows(odd_docs, odd_rows):
+    check_links(similar_documents(odd_docs).collect(), odd_rows)
+
+
+def edited_copies(n, edits, seed=3):
+    """Made-up near copies of one text, each with up to ``edits`` words replaced, so that not all are alike."""
+    draw, base = random.Random(seed), prose(1, 200).split()
+    for k in range(n):
+        words = base[:]
+        for _ in range(draw.randrange(edits + 1)):
+            words[draw.randrange(len(words))] = f"w{k}"
+        yield k, " ".join(words), *[None] * 5
+
+
+@pytest.mark.parametrize("edits", [1, 12])
+def test_classes_of_a_large_group_of_near_copies(spark, monkeypatch, edits):
     # Small blocks make the group cross them, as thousands of near copies would.
     monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 16)
+    monkeypatch.setattr(jaccard_join, "CENTRAL_ROWS", 3)
+    rows = list(edited_copies(90, edits))
     base = prose(1, 200).split()
-    rows = [(k, " ".join(base[:k] + [f"w{k}"] + base[k + 1:]), *[None] * 5) for k in range(60)]
     rows += [(100 + k, prose(100 + k, 50) + " " + " ".join(base[:12]), *[None] * 5) for k in range(40)]
-    got = Counter(tuple(r) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())
-    assert got == linked_by_hand(rows)
+    check_links(similar_documents(spark.createDataFrame(rows, SCHEMA)).collect(), rows)
+
+
+def test_compared_rows_grow_with_the_group_not_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 50)
+    compared, compare = [], jaccard_join._compared
+
+    def counted(rows, *args, **kwargs):
+        compared[-1] += rows.count()
+        return compare(rows, *args, **kwargs)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    for n in (200, 800):
+        compared.append(0)
+        classes = similar_documents(spark.createDataFrame(edited_copies(n, 4), SCHEMA)).select("class_id").distinct()
+        assert classes.count() == 1
+    assert compared[1] <= 4.5 * compared[0]
 
 
 def test_alike_documents_meet_though_their_buckets_are_split(spark, monkeypatch):
@@ -99,16 +140,17 @@ def test_alike_documents_meet_though_their_buckets_are_split(spark, monkeypatch)
     for k in range(pairs):
         grams = [g * 7_919 for g in draw.sample(range(160), 77)]
         rows += [(2 * k, grams[:64]), (2 * k + 1, grams[13:])]
-    met = jaccard_join._met(spark.createDataFrame(rows, "node long, sketch array<long>"), 0.999)
-    together = met.selectExpr("bucket", "node div 2 as pair").groupBy("bucket", "pair").count().filter("count > 1")
-    assert together.select("pair").distinct().count() >= 0.995 * pairs
+    nodes = spark.createDataFrame(rows, "node long, sketch array<long>").selectExpr("node", "77L as size", "sketch")
+    monkeypatch.setattr(jaccard_join, "_alike_sketches", lambda common, size: common >= 51)
+    found = jaccard_join.connected_components(jaccard_join._search(nodes, 0.999)).collect()
+    classes = {r.node: r.component for r in found}
+    assert sum(classes.get(2 * k, -1) == classes.get(2 * k + 1, -2) for k in range(pairs)) >= 0.995 * pairs
 
 
 def test_one_document_of_each_near_group_stays(odd_docs, odd_rows):
     left = drop_near_copies(odd_docs)
     assert left.columns == odd_docs.columns
-    assert sorted(str(r.doc_id) for r in left.collect()) == sorted(
-        {str(least) for row, least, _ in linked_by_hand(odd_rows)})
+    assert sorted(str(r.doc_id) for r in left.collect()) == sorted(set(map(str, linked_by_hand(odd_rows)[1])))
 
 
 def test_different_texts_stay_though_their_ids_are_null_or_shared(spark):
