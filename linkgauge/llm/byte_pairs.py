@@ -137,7 +137,7 @@ class BytePairTokenizer(WordTokenizer):
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) + len(self.parts) > CACHED_WORDS:
+        if max(len(self.words), len(self.parts)) > CACHED_WORDS:
             self.words.clear()
             self.parts.clear()
         return b"".join([self.added.get(s) or self._plain(s) for s in self.cut_added(text) if s])

@@ -91,6 +91,8 @@ class StateTables:
     emit: np.ndarray
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, len(self.words))
 
@@ -216,7 +218,8 @@ def score(docs: DataFrame, training: DataFrame, keep: list[str], text_col: str =
     ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (log10
     probability with each token by itself, counts plus one) and ``score``
     (log10 probability under the hidden Markov model). Null counts as an empty
-    text. ``keep`` may not name any of the new columns.
+    text. Repeated rows count each time, and an empty table gives no rows. Without
+    training rows every word is an unknown one. ``keep`` may not name any of the new columns.
     """
     texts = training.select(text_col)
     counts = materialize(token_counts(texts), "token-counts")

@@ -55,6 +55,20 @@ def test_index_outlives_a_session_and_drops_texts_it_knows(spark, odd_docs):
     assert reopened.rows().count() == first + 1
 
 
+def test_an_index_keeps_its_buckets_and_id_type(spark):
+    place = scratch_path(spark, "test-index")
+    docs = spark.range(200).selectExpr("cast(id as string) as doc_id", "concat('text ', id) as text")
+    assert drop_copies(docs, DigestIndex(spark, place, buckets=8, id_type="string")).count() == 200
+    for other in ({"buckets": 4}, {"id_type": "bigint"}):
+        with pytest.raises(ValueError, match="8 buckets"):
+            DigestIndex(spark, place, **other)
+    reopened = DigestIndex(spark, place)
+    assert reopened.buckets == 8
+    # The same batch again brings nothing new, with one more row only that one.
+    more = docs.union(spark.createDataFrame([("x", "quite new")], docs.schema))
+    assert drop_copies(docs, reopened).isEmpty() and [r.doc_id for r in drop_copies(more, reopened).collect()] == ["x"]
+
+
 def gram_set(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     width = min(5, len(words))

@@ -163,3 +163,9 @@ def test_contaminated_documents_go_and_spans_can_be_cut(spark, odd_docs, odd_row
     assert cut == prose(1, 40).replace(passage, "")
     assert decontaminate.drop_contaminated(odd_docs, benchmark.limit(0)).count() == len(odd_rows)
     assert decontaminate.drop_contaminated(no_docs, benchmark).isEmpty()
+
+
+def test_texts_are_scored_without_training_rows(odd_docs, odd_rows, no_docs):
+    rows = hidden_markov.score(odd_docs, no_docs, ["doc_id"]).collect()
+    assert len(rows) == len(odd_rows)
+    assert all(r.train_tokens == r.n_known == 0 and r.base_score == 0 and np.isfinite(r.score) for r in rows)
