@@ -24,7 +24,8 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return drop_copies(docs, DigestIndex(spark, scratch_path(spark, "digest-index")))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return drop_copies(docs, DigestIndex(spark, scratch_path(spark, "digest-index"), id_type=id_type))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
