@@ -35,7 +35,7 @@ BLOCKS = frozenset(
     "blockquote pre figure figcaption address details summary center header footer nav aside form fieldset hgroup "
     "menu dialog search".split())
 DROPPED = frozenset(
-    "head title script style noscript template iframe object svg math canvas audio video button select textarea "
+    "head title script style noscript template iframe object svg annotation canvas audio video button select textarea "
     "nav aside footer menu dialog search".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 

@@ -34,7 +34,8 @@ def test_article_without_its_surroundings():
 
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &lt;b&gt; text", "plain <b> text"), ("<nav>menu</nav>", ""), ("<<<>><div", "<<<>>"),
-    ("<p>a<!-- <p>x</p> -->b", "ab"), ("<a title='>'>link</a> and text", "link and text"), ("<article>x", "x")])
+    ("<p>a<!-- <p>x</p> -->b", "ab"), ("<a title='>'>link</a> and text", "link and text"), ("<article>x", "x"),
+    ('<article><p>The sum <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation encoding="tex">x+1</annotation></math> is small.</article>', "The sum x+1 is small.")])
 def test_odd_pages(html, text):
     assert main_text(html) == text
 
