@@ -31,7 +31,7 @@ MERGE, RELABEL, LABEL_UNKNOWN, INSERT = 2, 5, 1, 4
 """Costs of the repairs; giving a role to a turn without a known one is cheap."""
 
 CHUNK_TURNS = 10_000
-"""Turns after which a conversation that crosses partitions starts a new row."""
+"""Turns of a conversation in one row; the next ones continue in further rows."""
 
 TURN_START, TURN_END, MERGED = "<|im_start|>", "<|im_end|>\n", "\n\n"
 
@@ -104,6 +104,8 @@ def _connected(stretches: list[list[list[int]]]) -> list[tuple[int, int]]:
 def _repair_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Actions for the sorted turns ``key, role_number`` of one partition, as ``ways`` by start and end state.
 
+    ``place`` counts the turns of the same conversation before each turn, ``last`` marks the one without a successor.
+
     The first and last conversation may go on in other partitions, so all
     their ways are given, and on their first turn their ``costs``.
     """
@@ -126,9 +128,11 @@ def _repair_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for batch in rows:
             n = batch.num_rows
             first = [flat if at == 0 else None, *[None] * (n - 1)]
+            last = [False] * (n - 1) + [at + n == len(roles)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(listed[at:at + n], pa.list_(pa.int32())), pa.array(ends[at:at + n], pa.list_(pa.int32())),
-                 pa.array(first, pa.list_(pa.int64()))], [*batch.schema.names, "ways", "ends", "costs"])
+                 pa.array(first, pa.list_(pa.int64())), pa.array(range(at, at + n), pa.int64()), pa.array(last)],
+                [*batch.schema.names, "ways", "ends", "costs", "place", "last"])
             at += n
         held.clear()
 
@@ -152,9 +156,9 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
                  text_col: str = "text") -> DataFrame:
     """Repaired and rendered conversations: ``conv_id, chunk, n_turns, n_repairs, text``.
 
-    Nearly every conversation is one row with chunk 0. One of tens of thousands
-    of turns may continue in further chunks, whose texts follow each other
-    without a separator. Turns are taken in the order of ``turn_col``; those with
+    Every ``CHUNK_TURNS`` turns of a conversation are one row, nearly always only
+    that with chunk 0. The texts of further chunks follow each other without a
+    separator, and an empty turn that the end needs is added to the last one. Turns are taken in the order of ``turn_col``; those with
     equal numbers in a fixed order, those without one last. Rows without an id form
     one conversation, null texts are empty turns, repeated rows are turns
     like others, and an empty table gives no rows. Turn markers inside a text are
@@ -172,7 +176,7 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     ranged = (rows.repartitionByRange(shuffle_partitions(turns.sparkSession), *order).sortWithinPartitions(*order)
               .drop("_tie", "turn").withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id()))
     schema = T.StructType([*ranged.schema]).add("ways", T.ArrayType(T.IntegerType())).add(
-        "ends", T.ArrayType(T.IntegerType())).add("costs", T.ArrayType(T.LongType()))
+        "ends", T.ArrayType(T.IntegerType())).add("costs", T.ArrayType(T.LongType())).add("place", "long").add("last", "boolean")
     solved = materialize(ranged.mapInArrow(_repair_sorted, schema), "repaired-turns")
 
     # At most two conversations of each partition reach its border.
@@ -184,10 +188,11 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     for key, parts in stretches.items():
         before = 0
         for (part, n, _), (start, end) in zip(parts, _connected([costs for _, _, costs in parts])):
-            ties.append((key, part, before // CHUNK_TURNS, start, end, part == parts[-1][0]))
+            ties.append((key, part, before, start, end, part == parts[-1][0]))
             before += n
-    ties = turns.sparkSession.createDataFrame(ties, "key string, part int, chunk int, start int, end int, closes boolean")
-    known = solved.join(F.broadcast(ties), ["key", "part"], "left").withColumn("chunk", F.coalesce("chunk", F.lit(0)))
+    ties = turns.sparkSession.createDataFrame(ties, "key string, part int, before long, start int, end int, closes boolean")
+    known = solved.join(F.broadcast(ties), ["key", "part"], "left").withColumn(
+        "chunk", F.floor((F.coalesce("before", F.lit(0)) + F.col("place")) / CHUNK_TURNS).cast("int"))
 
     action = F.when(F.col("start").isNull(), F.col("ways")[0]).otherwise(F.col("ways")[F.col("start") * 4 + F.col("end")])
     known = known.withColumn("action", action).withColumn("merged", F.col("action") >= 16).withColumn(
@@ -199,7 +204,7 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     grouped = known.groupBy("key", "chunk").agg(
         F.first("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_turns"),
         F.sum(repairs).alias("n_repairs"), F.max_by(F.coalesce("end", F.col("ends")[0]), "at").alias("end"),
-        F.bool_or(F.coalesce("closes", F.lit(True))).alias("closes"),
+        F.bool_or(F.col("last") & F.coalesce("closes", F.lit(True))).alias("closes"),
         F.array_sort(F.collect_list(F.struct("at", "merged", opening.alias("opening"), "text"))).alias("turns"))
     # A turn is closed by the one that follows it, so that a later chunk may still merge into it.
     pieces = F.transform("turns", lambda t, i: F.concat(

@@ -116,7 +116,9 @@ def test_a_conversation_over_many_partitions_reads_as_one(spark, monkeypatch):
     (whole,) = format_chats(turns).collect()
     monkeypatch.setattr(chat_format, "CHUNK_TURNS", 100)
     chunks = format_chats(turns).orderBy("chunk").collect()
-    assert len(chunks) > 1 and "".join(r.text for r in chunks) == whole.text
+    assert [r.n_turns for r in chunks] == [100] * 15 and "".join(r.text for r in chunks) == whole.text
+    monkeypatch.setattr(chat_format, "shuffle_partitions", lambda spark: 1)
+    assert format_chats(turns).orderBy("chunk").collect() == chunks  # the same rows on any cluster
     assert sum(r.n_repairs for r in chunks) == whole.n_repairs and whole.n_turns == 1_500
     numbers = {"system": 1, "user": 2, "assistant": 3}
     costs, _ = chat_format._stretch([numbers.get(r, 0) for r in roles], [0])
