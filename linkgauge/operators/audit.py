@@ -283,3 +283,21 @@ def file_coverage(cells: DataFrame, remote: DataFrame, local: DataFrame) -> Data
     return needed.join(found, "path", "left").select(
         "path", "period_start", "period_end", "granularity", "direction", "filename",
         F.coalesce("state", F.lit("missing")).alias("state"), "url")
+
+
+def forecast_sizes(wanted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Expected rows and tests of every ``wanted`` cell that ``ledger`` lacks, from its cells of the same granularity and direction.
+
+    Each built cell counts once, with its latest build. Rows are their mean, as longer periods mostly repeat the same
+    groups; tests grow with the days of the period. Both are null without an earlier cell.
+    """
+    cell, kind = ["period_start", "period_end", "granularity", "direction"], ["granularity", "direction"]
+    days = F.datediff("period_end", "period_start")
+    built = ledger.where("period_start < period_end").groupBy(*cell).agg(
+        F.max_by(F.struct("row_count", "sample_total"), F.struct("started_at", "build_id")).alias("latest"))
+    rates = built.groupBy(*kind).agg(
+        F.count(F.lit(1)).alias("earlier_cells"), F.avg("latest.row_count").alias("expected_rows"),
+        (F.sum("latest.sample_total") / F.sum(days)).alias("_daily_tests"))
+    return wanted.select(*cell).distinct().join(ledger, cell, "left_anti").join(rates, kind, "left").select(
+        *cell, F.coalesce("earlier_cells", F.lit(0)).alias("earlier_cells"), "expected_rows",
+        (F.col("_daily_tests") * days).alias("expected_tests"))

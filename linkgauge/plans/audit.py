@@ -143,3 +143,10 @@ def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     job = Job(spark, folder)
     cells, _ = validate_requests(job.table("backfill_matrix"))
     return A.file_coverage(cells, job.table("manifest_files"), job.table("local_files"))
+
+
+def cell_size_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected rows and tests of every requested summary cell still to build, to size a backfill."""
+    job = Job(spark, folder)
+    cells, _ = validate_requests(job.table("backfill_matrix"))
+    return A.forecast_sizes(cells, job.table("build_ledger"))

@@ -111,3 +111,24 @@ SELECT f.path, period_start, period_end, granularity, direction, filename,
        m.url
 FROM files f LEFT JOIN manifest_files m ON f.path = m.path LEFT JOIN local_files l ON f.path = l.path
 """
+
+# Expected size of requested cells that have never been built, from the latest build of each other cell.
+CELL_SIZES_SQL = """
+WITH latest AS (
+  SELECT * FROM build_ledger WHERE period_start < period_end
+  QUALIFY row_number() OVER (PARTITION BY period_start, period_end, granularity, direction
+                             ORDER BY started_at DESC NULLS LAST, build_id DESC NULLS LAST) = 1),
+rates AS (
+  SELECT granularity, direction, count(*) AS cells, avg(row_count) AS rows, sum(sample_total) / sum(period_end - period_start) AS daily
+  FROM latest GROUP BY granularity, direction),
+wanted AS (
+  SELECT DISTINCT period_start, period_end, granularity, direction
+  FROM backfill_matrix, (VALUES ('download'), ('upload')) AS d(direction)
+  WHERE period_start < period_end
+    AND granularity IN ('country', 'country_asn', 'subdivision1', 'subdivision1_asn', 'city', 'city_asn'))
+SELECT w.period_start, w.period_end, w.granularity, w.direction, coalesce(r.cells, 0) AS earlier_cells, r.rows AS expected_rows,
+       r.daily * (w.period_end - w.period_start) AS expected_tests
+FROM wanted w LEFT JOIN rates r USING (granularity, direction)
+WHERE NOT EXISTS (SELECT 1 FROM build_ledger b WHERE b.period_start = w.period_start AND b.period_end = w.period_end
+                  AND b.granularity = w.granularity AND b.direction = w.direction)
+"""

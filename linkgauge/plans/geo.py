@@ -11,7 +11,12 @@ from linkgauge import schemas as S
 from linkgauge.functions.names import normalized
 from linkgauge.operators import geo as G
 from linkgauge.operators import scoring as SC
+from linkgauge.operators.outlines import match_by_position
+from linkgauge.operators.sketches import merged_percentiles, monthly_sketches
+from linkgauge.operators.summarize import merge_directions
 from linkgauge.plans.context import Job
+from linkgauge.runtime import materialize
+from linkgauge.sources.tables import TableSource
 
 PERIOD = ["period_start", "period_end"]
 REPORT_MONTH = dt.date(2025, 3, 1)
@@ -132,3 +137,25 @@ def boundary_match(spark: SparkSession, folder: str, start: dt.date = REPORT_MON
                             "city_count", "sample_count_down", "sample_count_up", score.alias("score"))
     features = G.boundary_feature_rows(job.table("boundary_features"))
     return G.boundary_match(features, regions, job.table("country_codes"))
+
+
+def region_percentiles_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of all tests of each region and month, merged from stored sketches of its cities.
+
+    Where the roll-ups average the cities' percentiles, these are close to the region's true ones. The
+    groups and test counts are those of ``subdivision_rollup_unpaired``.
+    """
+    src, region = TableSource(spark, folder), [*PERIOD, "country_code", "subdivision1_iso_code"]
+    down, up = (merged_percentiles(
+        materialize(monthly_sketches(src.measurements(d), d, "city"), "city-sketches").where("subdivision1_iso_code != ''"), d, region)
+        for d in ("download", "upload"))
+    code = G.subdivision_code(F.col("country_code"), F.col("subdivision1_iso_code"))
+    return merge_directions(down, up, region[2:]).select(
+        *region, code.alias("subdivision_code"), "sample_count_down", "sample_count_up", *S.percentile_columns())
+
+
+def boundary_match_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region outline with the region whose cities lie inside it, for outlines that no code or name matches."""
+    job = Job(spark, folder)
+    matched = match_by_position(G.boundary_feature_rows(job.table("boundary_features")), G.gazetteer_load(job.table("gazetteer")))
+    return matched.select("alpha_3", "feature_index", "feature_id", "city_count", "country", "region", "region_city_count")

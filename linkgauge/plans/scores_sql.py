@@ -76,3 +76,26 @@ SELECT x.period_start, x.period_end, x.country_code, c.alpha_3, c.name AS countr
        x.sample_count_down, x.sample_count_up, {", ".join("x." + m for m in _METRICS.split(", "))}, x.score
 FROM ({_COUNTRY_SCORES}) x JOIN country_codes c ON upper(x.country_code) = c.alpha_2
 """
+
+# Shares of a country's tests that meet all thresholds of a use case; a requirement it lacks is met.
+# NaN is told by its text, as isnan() trusts the files' column statistics, which leave NaN out.
+USE_CASE_SHARES_SQL = f"""
+WITH {_RULES},
+t AS (
+  SELECT uc, max(thr) FILTER (WHERE req = 'download_throughput_mbps') AS down, max(thr) FILTER (WHERE req = 'upload_throughput_mbps') AS up,
+         max(thr) FILTER (WHERE req = 'latency_ms') AS latency, max(thr) FILTER (WHERE req = 'packet_loss') AS loss
+  FROM rules GROUP BY uc),
+downs AS (
+  SELECT date_trunc('month', date) AS month, client.Geo.CountryCode AS country_code, uc, count(*) AS n,
+         avg(CAST(CASE WHEN down IS NULL THEN true WHEN CAST(a.MeanThroughputMbps AS VARCHAR) = 'nan' THEN false ELSE a.MeanThroughputMbps > down END AND
+                  (latency IS NULL OR a.MinRTT < latency) AND (loss IS NULL OR a.LossRate < loss) AS INT)) AS share
+  FROM speed_downloads, t WHERE client.Geo.CountryCode IS NOT NULL AND a.MeanThroughputMbps IS NOT NULL
+                            AND a.MinRTT IS NOT NULL AND a.LossRate IS NOT NULL GROUP BY ALL),
+ups AS (
+  SELECT date_trunc('month', date) AS month, client.Geo.CountryCode AS country_code, uc, count(*) AS n,
+         avg(CASE WHEN up IS NULL THEN 1 WHEN CAST(a.MeanThroughputMbps AS VARCHAR) = 'nan' THEN 0 ELSE CAST(a.MeanThroughputMbps > up AS INT) END) AS share
+  FROM speed_uploads, t WHERE client.Geo.CountryCode IS NOT NULL AND a.MeanThroughputMbps IS NOT NULL GROUP BY ALL)
+SELECT CAST(month AS DATE) AS period_start, country_code, uc AS use_case, d.n AS sample_count_down, u.n AS sample_count_up,
+       d.share AS down_share, u.share AS up_share
+FROM downs d JOIN ups u USING (month, country_code, uc)
+"""
