@@ -24,6 +24,8 @@ from linkgauge.runtime import materialize
 WINDOW = 13
 BROADCAST_BYTES = 32 << 20
 """Text of test items that is broadcast at once; more is scanned for in several passes."""
+SPELLED_WINDOWS = 100_000
+"""Windows whose words a task keeps at hand."""
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FOUND = T.StructType([
@@ -33,37 +35,65 @@ _FOUND = T.StructType([
 
 
 class ItemWindows:
-    """Windows of test items: ``window`` consecutive words, or the whole item if it has fewer."""
+    """Windows of test items: ``window`` consecutive words, or the whole item if it has fewer.
+
+    Of each window only the hash and the place are held, beside the items' texts, so that the table takes about ten times
+    the text. The words are spelled out, and the items that share them listed, once a document has a window of that hash.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
-        spelled: dict[bytes, set[str]] = defaultdict(set)
-        hashes: dict[int, list[np.ndarray]] = defaultdict(list)
-        hasher = WordHash()
-        for item_id, text in items:
-            data = np.frombuffer(text.encode(), np.uint8)
-            words = Words(data, np.array([0, len(data)]), hasher)
-            if width := min(window, len(words.start)):
+        self.ids = [item_id for item_id, _ in items]
+        texts, hasher = pa.RecordBatch.from_arrays([pa.array([t for _, t in items], pa.string())], ["text"]), WordHash()
+        held: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.uint8), *[np.zeros(0, np.int32)] * 3)]
+        hashes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        n_bytes = n_words = n_items = 0
+        for block in text_blocks([texts], "text"):
+            words = Words(*joined_bytes(block.column("text")), hasher)
+            widths = np.minimum(np.bincount(words.doc, minlength=block.num_rows), window)
+            for width in np.unique(widths[widths > 0]).tolist():
                 first, values = words.windows(width)
-                hashes[width].append(values)
-                for k in first.tolist():
-                    spelled[words.spelled(k, width)].update([] if item_id is None else [item_id])
-        self.items = {words: tuple(ids) for words, ids in spelled.items()}
-        self.sorted = {width: np.unique(np.concatenate(values)) for width, values in hashes.items()}
+                own = widths[words.doc[first]] == width
+                hashes[width].append((values[own], (first[own] + n_words).astype(np.int32)))
+            held.append((words.data, *((part + before).astype(np.int32) for part, before in
+                                       ((words.start, n_bytes), (words.end, n_bytes), (words.doc, n_items)))))
+            n_bytes, n_words, n_items = n_bytes + len(words.data), n_words + len(words.start), n_items + block.num_rows
+        self.data, self.start, self.end, self.item = (np.concatenate(parts) for parts in zip(*held))
+        self.sorted = {}
+        for width, parts in hashes.items():
+            values, first = (np.concatenate(part) for part in zip(*parts))
+            order = np.argsort(values)
+            self.sorted[width] = values[order], first[order]
         # A bit for each leading part of a hash settles most lookups without a search.
-        self.bits = {width: max(16, int(len(v)).bit_length() + 4) for width, v in self.sorted.items()}
+        self.bits = {width: max(16, len(v).bit_length() + 4) for width, (v, _) in self.sorted.items()}
         self.seen = {}
-        for width, values in self.sorted.items():
+        for width, (values, _) in self.sorted.items():
             self.seen[width] = np.zeros(1 << self.bits[width], bool)
             self.seen[width][values >> np.uint64(64 - self.bits[width])] = True
+        self.spelled: dict[tuple[int, int], dict[bytes, tuple[str, ...]]] = {}
+
+    def _items_by_words(self, width: int, at: int) -> dict[bytes, tuple[str, ...]]:
+        """Item ids by the words of the windows that have the same hash as the one at ``at``, the first of them."""
+        if (width, at) not in self.spelled:
+            if len(self.spelled) >= SPELLED_WINDOWS:
+                self.spelled.clear()
+            values, places = self.sorted[width]
+            found: dict[bytes, set[str]] = defaultdict(set)
+            for k in places[at:np.searchsorted(values, values[at], side="right")].tolist():
+                words = b" ".join(self.data[a:b].tobytes() for a, b in zip(self.start[k:k + width], self.end[k:k + width]))
+                item_id = self.ids[self.item[k]]
+                found[words].update([] if item_id is None else [item_id])
+            self.spelled[width, at] = {words: tuple(ids) for words, ids in found.items()}
+        return self.spelled[width, at]
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, tuple[str, ...]]]:
         """First word, width and item ids of every window of a text block that is one of an item's."""
-        for width, values in self.sorted.items():
+        for width, (values, _) in self.sorted.items():
             first, hashes = words.windows(width)
             likely = np.flatnonzero(self.seen[width][hashes >> np.uint64(64 - self.bits[width])])
             at = np.minimum(np.searchsorted(values, hashes[likely]), len(values) - 1)
-            for k in first[likely[values[at] == hashes[likely]]].tolist():
-                ids = self.items.get(words.spelled(k, width))
+            same = values[at] == hashes[likely]
+            for k, place in zip(first[likely[same]].tolist(), at[same].tolist()):
+                ids = self._items_by_words(width, place).get(words.spelled(k, width))
                 if ids is not None:
                     yield k, width, ids
 
