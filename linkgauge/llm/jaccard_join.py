@@ -10,8 +10,9 @@ again by further n-grams. Runs are repeated until the target recall, more often
 documents in split buckets, as each deal may part similar ones. What is found
 alike is then verified on the whole sets in the same way.
 
-Documents with equal sets are one throughout, and links are given as far as they
+Documents with equal sets are one throughout, and links are named as far as they
 connect documents, so groups of thousands of copies cost rows in proportion to their size.
+How many links each document has is counted on request, from all pairs of a class.
 """
 
 from __future__ import annotations
@@ -316,14 +317,46 @@ def _compared(rows: DataFrame, sets: str, alike) -> DataFrame:
     return rows.groupBy(F.pmod(F.xxhash64("part"), F.lit(groups))).applyInArrow(compare, "group long, part long, a long, b long")
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recall: float = RECALL) -> DataFrame:
-    """``doc_id, class_id, copy_of, linked_to`` for every document.
+def _link_counts(sets: DataFrame) -> DataFrame:
+    """``node, near``: how many documents (``copies`` of each set) have other sets that are alike to that of ``node``.
+
+    All pairs of a ``group`` (of ``n`` sets) are compared, block by block: any two blocks
+    meet in one ``part``, so a task's memory doesn't follow the size of the group.
+    """
+    blocks = F.ceil(F.col("n") / BUCKET_ROWS)
+    rows = (sets.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .withColumn("part", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")))
+            .select("part", "block", "other", "node", "size", "copies", "grams"))
+    groups = max(1, ceil(rows.count() / TASK_ROWS))
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        table = table.take(pa.array(np.argsort(table.column("part").to_numpy(), kind="stable")))
+        part, block, other, copies = (table.column(c).to_numpy() for c in ("part", "block", "other", "copies"))
+        borders = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+        near = np.zeros(len(part), np.int64)
+        for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            _, linked = _linked_rows(table.slice(a, b - a), "grams", _alike_sets)
+            if block[a] != other[a]:  # pairs within a block are counted where it meets itself
+                linked &= block[a:b, None] != block[None, a:b]
+            near[a:b] = linked @ copies[a:b]
+        return pa.table({"node": table.column("node"), "near": near})
+
+    return (rows.groupBy(F.pmod(F.xxhash64("part"), F.lit(groups))).applyInArrow(count, "node long, near long")
+            .groupBy("node").agg(F.sum("near").alias("near")))
+
+
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recall: float = RECALL,
+                      count_links: bool = False) -> DataFrame:
+    """``doc_id, class_id, copy_of, linked_to`` for every document, and with ``count_links`` also ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets of word
     5-grams is 0.8 or more. ``class_id`` is the smallest id among those
     connected by links. ``copy_of`` is the smallest id with the same set, and ``linked_to`` lists
     documents that this one's set was found to be linked to: not all of them, but
-    enough to connect every class. Null, empty and wordless texts have no links and
+    enough to connect every class. ``n_links`` counts all links of the document, those to its copies
+    included; its cost grows with the pairs of a class. Null, empty and wordless texts have no links and
     are a class each; texts of any length are compared whole, and repeated rows count as
     copies. Documents without an id never stand for others that have one. An empty table gives no rows.
     """
@@ -332,7 +365,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed = rows.withColumn("alone", F.coalesce(alone, F.lit(-1)))
     key = ["size", "sum1", "sum2", "alone"]
     classes = materialize(keyed.groupBy(*key).agg(
-        F.min("row").alias("node"), F.min("id").alias("least_id"), F.first("sketch").alias("sketch")), "gram-classes")
+        F.min("row").alias("node"), F.min("id").alias("least_id"), F.first("sketch").alias("sketch"),
+        F.count(F.lit(1)).alias("copies")), "gram-classes")
     nodes = classes.filter("size > 0").select("node", "size", "sketch")
     groups = connected_components(_search(nodes, recall))
 
@@ -364,17 +398,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids = classes.select("node", "least_id")
     partners = links.join(ids.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
         F.array_sort(F.collect_set("least_id")).alias("linked_to"))
-    settled = (classes.select(*key, "node", "least_id").join(partners, "node", "left").join(connected_components(links), "node", "left")
+    components = connected_components(links)
+    settled = (classes.select(*key, "node", "least_id", "copies").join(partners, "node", "left").join(components, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
+    columns = ["class_id", "copy_of", "linked_to"]
+    if count_links:
+        members = components.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+        near = _link_counts(sets.select("node", "size", "grams").join(
+            components.join(members, "component").withColumnRenamed("component", "group").join(classes.select("node", "copies"), "node"), "node"))
+        settled = settled.join(near, "node", "left").withColumn("n_links", F.coalesce("near", F.lit(0)) + F.col("copies") - 1)
+        columns.append("n_links")
     least = settled.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    settled = settled.join(least, "component").select(*key, "class_id", F.col("least_id").alias("copy_of"), F.coalesce(
-        "linked_to", F.array().cast(T.ArrayType(docs.schema[id_col].dataType))).alias("linked_to"))
-    return keyed.select("id", *key).join(settled, key).select(F.col("id").alias("doc_id"), "class_id", "copy_of", "linked_to")
+    settled = settled.join(least, "component").withColumn("copy_of", F.col("least_id")).withColumn("linked_to", F.coalesce(
+        "linked_to", F.array().cast(T.ArrayType(docs.schema[id_col].dataType)))).select(*key, *columns)
+    return keyed.select("id", *key).join(settled, key).select(F.col("id").alias("doc_id"), *columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of near-duplicates of each of the ``documents``."""
-    return similar_documents(table(spark, folder, "documents"))
+    return similar_documents(table(spark, folder, "documents"), count_links=True)
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -131,6 +131,15 @@ def test_classes_of_a_large_group_of_near_copies(spark, monkeypatch, edits):
     check_links(similar_documents(spark.createDataFrame(rows, SCHEMA)).collect(), rows)
 
 
+def test_every_link_of_a_document_is_counted(spark, monkeypatch, odd_rows):
+    # Small blocks make the group cross them; some texts occur several times.
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 16)
+    rows = [*edited_copies(70, 9), *edited_copies(20, 9), *odd_rows]
+    links = Counter(i for i, _ in linked_by_hand(rows)[0])
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA), count_links=True).collect()
+    assert Counter((r.doc_id, r.n_links) for r in got) == Counter((row[0], links[k]) for k, row in enumerate(rows))
+
+
 def test_compared_rows_grow_with_the_group_not_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 50)
     compared, compare = [], jaccard_join._compared
