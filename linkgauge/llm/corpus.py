@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
-"""Text bytes that one numpy pass works on; a longer text forms a block by itself."""
+BLOCK_BYTES = 1 << 20
+"""Text bytes that one numpy pass works on, in up to 70 times as much memory; a longer text forms a block by itself."""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

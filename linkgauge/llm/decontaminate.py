@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.llm.corpus import boxed, joined_bytes, table, text_blocks
+from linkgauge.llm.corpus import joined_bytes, table, text_blocks
 from linkgauge.llm.word_hashes import WordHash, Words
 from linkgauge.runtime import materialize
 
@@ -172,10 +172,17 @@ def is_contaminated(n_hit, n_words) -> F.Column:
     return (n_hit > 0) & (n_hit * 20 >= n_words)
 
 
+def _marked(docs: DataFrame, benchmark: DataFrame, text_col: str) -> tuple[DataFrame, str]:
+    """The documents with numbered columns, which can't be taken for ``found`` beside them, and the text's column."""
+    numbered = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))
+    text = numbered.columns[docs.columns.index(text_col)]
+    return benchmark_matches(numbered, benchmark, numbered.columns, text), text
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, with their columns as they are, that are not contaminated."""
-    marked = benchmark_matches(boxed(docs, text=text_col), benchmark, ["row"])
-    return marked.filter(~is_contaminated(F.col("found.n_hit"), F.col("found.n_words"))).select("row.*")
+    marked, _ = _marked(docs, benchmark, text_col)
+    return marked.filter(~is_contaminated(F.col("found.n_hit"), F.col("found.n_words"))).drop("found").toDF(*docs.columns)
 
 
 def cut_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
@@ -193,8 +200,8 @@ def cut_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -
             return b"".join([*parts, data[at:]]).decode()
         return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    marked = benchmark_matches(boxed(docs, text=text_col), benchmark, ["row", "text"])
-    return marked.select(F.col("row").withField(text_col, without("text", "found.spans")).alias("row")).select("row.*")
+    marked, text = _marked(docs, benchmark, text_col)
+    return marked.withColumn(text, without(text, "found.spans")).drop("found").toDF(*docs.columns)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_documents import SCHEMA, prose
 
 from linkgauge.llm import decontaminate, hidden_markov, importance, language
+from linkgauge.llm.corpus import text_blocks
+from linkgauge.llm.word_hashes import WordHash
 
 LETTERS = {"aa": "abcdeimn", "bb": "opqrstuv", "cc": "wxyzéüñß"}
 
@@ -165,6 +169,20 @@ def test_contaminated_documents_go_and_spans_can_be_cut(spark, odd_docs, odd_row
     assert decontaminate.drop_contaminated(no_docs, benchmark).isEmpty()
 
 
+def test_a_scan_for_passages_works_in_little_memory():
+    # As many tasks as a machine has cores hold this memory at once.
+    texts = pa.RecordBatch.from_pydict({"text": [prose(1, 2_000)] * 1_000})
+    windows, hasher = decontaminate.ItemWindows([("1", prose(1, 40))]), WordHash()
+    assert texts.nbytes > 8 << 20
+    tracemalloc.start()
+    try:
+        for block in text_blocks([texts], "text"):
+            decontaminate._scan(windows, block.column("text"), None, [set() for _ in range(block.num_rows)], hasher)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_texts_are_scored_without_training_rows(odd_docs, odd_rows, no_docs):
     rows = hidden_markov.score(odd_docs, no_docs, ["doc_id"]).collect()
     assert len(rows) == len(odd_rows)
