@@ -95,10 +95,6 @@ def _bucket(value: Column) -> Column:
         F.floor(F.greatest(F.least(scaled, F.lit(1e9)), F.lit(-1e9))).cast("int"))
 
 
-def _months(start: str = "period_start", end: str = "period_end") -> Column:
-    return F.explode(F.sequence(F.col(start), F.add_months(end, -1), F.expr("interval 1 month")))
-
-
 def values_at_ranks(counts: DataFrame, keys: Sequence[str], periods: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
     """Exact values at given ranks among all tests of each group and period.
 
@@ -113,8 +109,10 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], periods: DataFrame,
     metrics = list(dict.fromkeys(metric for metric, _ in ranks.values()))
     counts = counts.where(F.col("metric").isin(metrics)).withColumn("bucket", _bucket(F.col("value")))
     by_month = counts.groupBy(*keys, "month", "metric", "bucket").agg(F.sum("n").alias("n"))
-    wanted = periods.select(*group).distinct().withColumn("month", _months())
-    sizes = by_month.join(wanted, [*keys, "month"]).groupBy(*group, "metric", "bucket").agg(F.sum("n").alias("n"))
+    # Counts and periods meet by group alone: what overlapping periods repeat stays in its partition until the ranks are known.
+    in_period = (F.col("month") >= F.col("period_start")) & (F.col("month") < F.col("period_end"))
+    sizes = (by_month.join(periods.select(*group).distinct(), keys).where(in_period)
+             .groupBy(*group, "metric", "bucket").agg(F.sum("n").alias("n")))
 
     whole = Window.partitionBy(*group, "metric")
     up_to = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -128,7 +126,7 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], periods: DataFrame,
         *group, "metric", "bucket", "total", "a.name", (F.col("a.rank") - F.col("before")).alias("rank"))
 
     in_order = Window.partitionBy(*group, "name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = (counts.join(targets.withColumn("month", _months()), [*keys, "month", "metric", "bucket"])
+    found = (counts.join(targets, [*keys, "metric", "bucket"]).where(in_period)
              .withColumn("end", F.sum("n").over(in_order))
              .where((F.col("rank") <= F.col("end")) & (F.col("rank") > F.col("end") - F.col("n"))))
     return found.groupBy(*group).agg(

@@ -63,6 +63,20 @@ def test_values_at_ranks_equal_sorted_values(spark):
         assert all(same(r[f"p{q}"], at_rank(values, math.ceil(len(values) * q / 100))) for q in (1, 50, 95, 100))
 
 
+def test_overlapping_periods_send_no_count_twice(spark):
+    counts = spark.createDataFrame([("A", dt.date(2025, 1, 1), "download", 1.0, 1)], "place string, month date, metric string, value double, n long")
+    periods = counts.select("place", F.col("month").alias("period_start"), F.add_months("month", 12).alias("period_end"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        found = values_at_ranks(counts, ["place"], periods, {"top": ("download", lambda n: n)})
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    sent_by = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sent_by and not [line for line in sent_by if "period_start" in line and ("bucket" in line or "metric" in line)]
+
+
 def test_deliveries_add_up_in_any_order(spark, odd_dir):
     tests = TableSource(spark, odd_dir).measurements("download").withColumn("_part", F.crc32("id") % 3)
     months = None
