@@ -111,7 +111,7 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], periods: DataFrame,
     by_month = counts.groupBy(*keys, "month", "metric", "bucket").agg(F.sum("n").alias("n"))
     # Counts and periods meet by group alone: what overlapping periods repeat stays in its partition until the ranks are known.
     in_period = (F.col("month") >= F.col("period_start")) & (F.col("month") < F.col("period_end"))
-    sizes = (by_month.join(periods.select(*group).distinct(), keys).where(in_period)
+    sizes = (by_month.repartition(*keys).join(periods.select(*group).distinct(), keys).where(in_period)
              .groupBy(*group, "metric", "bucket").agg(F.sum("n").alias("n")))
 
     whole = Window.partitionBy(*group, "metric")
