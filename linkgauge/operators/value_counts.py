@@ -22,12 +22,9 @@ from pyspark.sql import types as T
 
 from linkgauge import schemas as S
 from linkgauge.operators.filters import complete_rows
-from linkgauge.operators.quantiles import target_rank
+from linkgauge.operators.quantiles import target_rank, value_bucket
 
 PERIOD = ["period_start", "period_end"]
-BUCKETS_PER_E_FOLD = 128
-_SMALLEST = float(1 << 20)
-"""Values below one over this are hardly told apart by their bucket."""
 
 Rank = tuple[str, Callable[[Column], Column]]
 """A metric's prefix, and the wanted rank (from 1, NaN last) as a function of the number of tests."""
@@ -88,13 +85,6 @@ class ValueCounts:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
 
-def _bucket(value: Column) -> Column:
-    """Number of a value's bucket; never falls as values rise, NaN being the highest."""
-    scaled = F.signum(value) * F.log1p(F.abs(value) * F.lit(_SMALLEST)) * F.lit(BUCKETS_PER_E_FOLD)
-    return F.when(F.isnan(value), F.lit(1 << 30)).otherwise(
-        F.floor(F.greatest(F.least(scaled, F.lit(1e9)), F.lit(-1e9))).cast("int"))
-
-
 def values_at_ranks(counts: DataFrame, keys: Sequence[str], periods: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
     """Exact values at given ranks among all tests of each group and period.
 
@@ -107,7 +97,7 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], periods: DataFrame,
     keys = list(keys)
     group = [*keys, *PERIOD]
     metrics = list(dict.fromkeys(metric for metric, _ in ranks.values()))
-    counts = counts.where(F.col("metric").isin(metrics)).withColumn("bucket", _bucket(F.col("value")))
+    counts = counts.where(F.col("metric").isin(metrics)).withColumn("bucket", value_bucket(F.col("value")))
     by_month = counts.groupBy(*keys, "month", "metric", "bucket").agg(F.sum("n").alias("n"))
     # Counts and periods meet by group alone: what overlapping periods repeat stays in its partition until the ranks are known.
     in_period = (F.col("month") >= F.col("period_start")) & (F.col("month") < F.col("period_end"))

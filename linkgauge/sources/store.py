@@ -122,14 +122,18 @@ class SummaryStore:
         """
         from linkgauge.runtime import materialize
         # The new rows are computed once (to scratch); their per-cell counts
-        # decide which requested cells came out empty.
-        built = materialize(rows.select(*STORE_SCHEMA.fieldNames()), "store-cells")
+        # decide which requested cells came out empty. Until they are written,
+        # percentiles travel as one list: rows of so many columns are slow.
+        percentiles = S.percentile_columns()
+        others = [c for c in STORE_SCHEMA.fieldNames() if c not in percentiles]
+        built = materialize(rows.select(*others, F.array(*percentiles).alias("percentiles")), "store-cells")
         stats = {tuple(r[c] for c in CELL_COLS): (r["n"], r["s"]) for r in
                  built.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n"), F.sum("sample_count").alias("s"))
                  .collect()}
         # Range partitioning on cell and keys: a big cell spreads over several
         # contiguous tasks instead of one, and each task writes few files.
         (built.repartitionByRange(*CELL_COLS, *S.ALL_KEYS).sortWithinPartitions(*CELL_COLS, *S.ALL_KEYS)
+         .select(*others, *[F.col("percentiles")[i].alias(c) for i, c in enumerate(percentiles)])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*CELL_COLS).parquet(self.cells_path))
         empty = self.spark.createDataFrame([], STORE_SCHEMA).drop(*CELL_COLS)

@@ -197,6 +197,42 @@ def test_requested_cells_equal_single_summaries_of_each_request(spark, odd_dir):
             assert sorted(map(repr, part.collect())) == sorted(map(repr, single.collect())), (direction, g)
 
 
+def test_overlapping_requests_repeat_places_and_not_their_tests(spark, monkeypatch):
+    from linkgauge.operators import summarize as summaries
+    # Made-up tests: 600 of one network in one city, on all days of March.
+    tests = spark.range(600).selectExpr(
+        "date_add(date'2025-03-01', int(id % 31)) AS date", "'AA' AS country_code", "'R' AS subdivision1_iso_code",
+        "'Region' AS subdivision1_name", "'City' AS city", "7L AS asn", "'Net' AS as_name", "double(id) AS throughput_mbps")
+    cells = spark.createDataFrame(
+        [(start, dt.date(2025, 4, 1), g) for start in (dt.date(2025, 1, 1), dt.date(2025, 3, 1)) for g in S.GRANULARITIES],
+        "period_start date, period_end date, granularity string")
+    real, ranked = summaries.nearest_rank_percentiles, []
+
+    def counting(rows, *args, **options):
+        ranked.append(rows.count())
+        return real(rows, *args, **options)
+
+    monkeypatch.setattr(summaries, "nearest_rank_percentiles", counting)
+    built = summaries.summarize_granularities(tests, "upload", periods=cells, cells=cells).collect()
+    assert len(built) == 12 and {(r["sample_count"], r["upload_p50"]) for r in built} == {(600, 299.0)}
+    assert ranked == [12]
+
+
+def test_crowded_places_and_big_groups_get_the_same_summaries(spark, odd_dir):
+    from linkgauge.operators.summarize import summarize_granularities
+    from linkgauge.sources.tables import TableSource
+    cells = spark.createDataFrame(
+        [(dt.date(2025, 1, 1), dt.date(2025, 7, 1), g) for g in S.GRANULARITIES]
+        + [(dt.date(2025, 1, 1), dt.date(2025, 2, 10), "country"), (dt.date(2025, 1, 15), dt.date(2025, 7, 1), "city")],
+        "period_start date, period_end date, granularity string")
+    for direction in ("download", "upload"):
+        tests = TableSource(spark, odd_dir).measurements(direction)
+        tests = tests.unionByName(tests).unionByName(tests)
+        plain, split = (summarize_granularities(tests, direction, periods=cells, cells=cells, small_group_rows=n).collect()
+                        for n in (100_000, 2))
+        assert plain and sorted(map(repr, plain)) == sorted(map(repr, split))
+
+
 def test_broadcast_only_with_a_proven_size(spark):
     from linkgauge.runtime import broadcast_if_small
     df = spark.range(5000).selectExpr("id", "cast(id as string) as name")

@@ -102,6 +102,20 @@ def test_exact_percentiles_match_brute_force(spark, route):
             assert same(result[g][col], v), (g, col, result[g][col], v)
 
 
+@pytest.mark.parametrize("route", sorted(ROUTES))
+def test_lists_of_values_match_brute_force(spark, route):
+    rows = make_rows(13)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    lists = df.groupBy("g", F.spark_partition_id()).agg(*[F.collect_list(m.column).alias(m.column) for m in METRICS])
+    result = {r["g"]: r for r in nearest_rank_percentiles(lists, ["g"], METRICS, **ROUTES[route]).collect()}
+    want = expected(rows)
+    assert set(result) == set(want)
+    for g, (n, vals) in want.items():
+        assert result[g]["sample_count"] == n
+        for col, v in vals.items():
+            assert same(result[g][col], v), (g, col, result[g][col], v)
+
+
 def test_low_accuracy_still_exact(spark):
     """A coarse sketch widens the brackets but cannot change the answer."""
     rows = make_rows(5)
